@@ -1,0 +1,51 @@
+"""Bounded-memory frequency sketches.
+
+:func:`heavy_hitters` builds one Misra-Gries summary of at most ``k`` counters per partition from
+Arrow batches, then merges the summaries with a grouped sum. Each summary undercounts a term by at
+most its partition's total over ``k + 1``, so the merged estimate undercounts by at most
+``M / (k + 1)`` for a stream of total weight ``M`` and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, weight double, total double"
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="float64")
+        total = 0.0
+        for batch in batches:
+            if batch.empty:
+                continue
+            add = batch.groupby("item", sort=False)["weight"].sum().astype("float64")
+            total += float(add.sum())
+            counters = pd.concat([counters, add]).groupby(level=0, sort=False).sum()
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype(str), "weight": counters.values, "total": 0.0})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "weight": [0.0], "total": [total]})], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(items: DataFrame, item: str, weight: str, k: int) -> DataFrame:
+    """Estimated weight of frequent items: item, weight_est, total (the exact stream weight M).
+
+    ``items`` holds one row per occurrence group (``item``, ``weight``). Items whose estimate is
+    kept have a true weight within ``M / (k + 1)`` above it.
+    """
+    summaries = items.select(F.col(item).alias("item"), F.col(weight).cast("double").alias("weight")).mapInPandas(
+        _summarise(k), SUMMARY_SCHEMA
+    )
+    total = summaries.agg(F.sum("total").alias("total"))
+    est = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("weight").alias("weight_est"))
+    # One row, so broadcasting it is free.
+    return est.crossJoin(F.broadcast(total))

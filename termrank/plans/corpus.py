@@ -297,3 +297,27 @@ def unwritable_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("corpus_id", "doc_id", unwritable_reason(F.col("doc_id")).alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+DOC_WORD_COUNT_SQL = with_corpus("SELECT corpus_id, term, doc_id, n FROM cnt")
+
+
+def doc_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """n per (corpus_id, term, doc_id), without writing anything."""
+    return corpus_index(spark, folder).counts
+
+
+TERM_FREQUENCY_SQL = with_corpus("SELECT corpus_id, term, doc_id, tf FROM ix")
+
+
+def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """tf = 1 + log10(n) per (corpus_id, term, doc_id), without writing anything."""
+    return W.term_frequency(corpus_index(spark, folder).counts)
+
+
+TFIDF_SQL = with_corpus("SELECT corpus_id, term, doc_id, tf, idf, tfidf FROM ix")
+
+
+def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights per posting: corpus_id, term, doc_id, tf, idf, tfidf."""
+    return corpus_index(spark, folder).weights.select("corpus_id", "term", "doc_id", "tf", "idf", "tfidf")

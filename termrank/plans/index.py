@@ -18,7 +18,9 @@ from termrank.operators.ranking import positions
 from termrank.plans.corpus import corpus_index
 from termrank.plans.sql import with_corpus
 from termrank.sources.saved import classify_saved_lines
-from termrank.sources.sinks import unwritable_reason, write_doc_scores, write_term_scores
+from termrank.sources.sinks import unwritable_reason
+from termrank.sources.sinks import write_doc_scores as write_score_lines
+from termrank.sources.sinks import write_term_scores as write_term_lines
 from termrank.sources.tables import fresh_path, table
 
 # The keyword query the end-to-end search runs when none is given.
@@ -35,7 +37,7 @@ def _report_unwritable(rows: DataFrame, path: str) -> None:
 
 
 def _term_job(rows: DataFrame, path: str, value: str) -> None:
-    write_term_scores(rows, path, value, by=("corpus_id",))
+    write_term_lines(rows, path, value, by=("corpus_id",))
     _report_unwritable(rows, path)
 
 
@@ -154,7 +156,7 @@ def ranked_search_job(
     ix = corpus_index(spark, folder)
     store_index(ix.weights, ix.docs, out)
     ranked = ranked_search(read_stored_index(spark, out), spark, query)
-    write_doc_scores(ranked, f"{out}/ranked", [F.col("position")], by=("corpus_id",))
+    write_score_lines(ranked, f"{out}/ranked", [F.col("position")], by=("corpus_id",))
     return ranked
 
 
@@ -183,7 +185,7 @@ def text_index_roundtrip(spark: SparkSession, folder: str, out: str | None = Non
     """Write every collection's index as text lines and parse them back: corpus_id, term, doc_id, tfidf."""
     out = out or fresh_path(spark, "text-index")
     index = corpus_index(spark, folder).index
-    write_term_scores(index, out, "tfidf", by=("corpus_id",))
+    write_term_lines(index, out, "tfidf", by=("corpus_id",))
     return read_term_folder(spark, out, "tfidf").withColumnRenamed("value", "tfidf")
 
 
@@ -208,3 +210,56 @@ def index_as_of(spark: SparkSession, folder: str, cutoff: str = AS_OF, out: str
     stamp = cutoff.replace(" ", "T").replace(":", "")
     store_index(ix.weights, ix.docs, f"{out}/as_of={stamp}")
     return read_stored_index(spark, f"{out}/as_of={stamp}").select("corpus_id", "term", "doc_id", "tfidf")
+
+
+SEARCH_SQL = with_corpus("""
+SELECT ix.corpus_id, ix.doc_id, sum(ix.tfidf) AS score
+FROM ix JOIN (SELECT unnest(['kalo', 'quorvane', 'kalo', 'zzqxmissing']) AS term) q USING (term)
+GROUP BY ix.corpus_id, ix.doc_id
+""")
+
+
+def search(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> DataFrame:
+    """Scores of every collection's documents for ``query``: corpus_id, doc_id, score."""
+    return S.search(S.match_postings(corpus_index(spark, folder).index, spark, query))
+
+
+def rank(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> DataFrame:
+    """Ranked scores per collection, without storing the index: corpus_id, position, doc_id, score."""
+    return ranked_search(corpus_index(spark, folder).index, spark, query)
+
+
+WRITE_TERM_SCORES_SQL = with_corpus("""
+SELECT corpus_id, term, doc_id, CAST(n AS DOUBLE) AS value FROM cnt
+WHERE NOT (starts_with(doc_id, '#') OR contains(doc_id, '#####') OR contains(doc_id, chr(9))
+           OR contains(doc_id, chr(10)) OR contains(doc_id, chr(13)))
+""")
+
+
+def write_term_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the counts as ``term#####doc<TAB>n`` lines and return what parses back:
+    corpus_id, term, doc_id, value."""
+    out = out or fresh_path(spark, "term-lines")
+    write_term_lines(corpus_index(spark, folder).counts, out, "n", by=("corpus_id",))
+    return read_term_folder(spark, out, "counts")
+
+
+WRITE_DOC_SCORES_SQL = SEARCH_SQL.replace(
+    "GROUP BY ix.corpus_id, ix.doc_id",
+    """WHERE NOT (starts_with(ix.doc_id, '#') OR contains(ix.doc_id, '#####') OR contains(ix.doc_id, chr(9))
+           OR contains(ix.doc_id, chr(10)) OR contains(ix.doc_id, chr(13)))
+GROUP BY ix.corpus_id, ix.doc_id""",
+)
+
+
+def write_doc_scores(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY, out: str | None = None) -> DataFrame:
+    """Write search scores as ``doc<TAB>score`` lines per collection, sorted by doc_id, and return
+    what parses back: corpus_id, doc_id, score."""
+    out = out or fresh_path(spark, "score-lines")
+    write_score_lines(search(spark, folder, query), out, [F.col("doc_id")], by=("corpus_id",))
+    raw = spark.read.schema("value string, corpus_id bigint").text(out)
+    return raw.select(
+        "corpus_id",
+        F.substring_index("value", "\t", 1).alias("doc_id"),
+        F.substring_index("value", "\t", -1).cast("double").alias("score"),
+    )

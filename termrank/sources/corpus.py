@@ -53,22 +53,39 @@ def read_corpus(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def list_documents(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """(uri, base name, bytes) of the files a folder read takes: top level, not ``_*`` or ``.*``.
+
+    Only the folder's metadata passes through the driver, as in any Spark file scan.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            found.append((status.getPath().toString(), name, int(status.getLen())))
+    return found
+
+
 def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files (plain or compressed) into lines named by file base name.
 
-    Columns: doc_id, line. Like a folder read of the index jobs it takes only top-level files whose
-    names do not start with ``_`` or ``.``; compressed files are decompressed by the codec their
-    extension names and keep that extension in the id. A zero-byte file has no line, so it gets
-    one row with a null line: it still counts as a document. Invalid UTF-8 decodes to U+FFFD.
+    Columns: doc_id, line. Like the folder reads of the index jobs it takes only top-level files
+    whose names do not start with ``_`` or ``.``; compressed files are decompressed by the codec their
+    extension names and keep that extension in the id. A file without lines gets one row with a
+    null line, so it still counts as a document. LF, CR and CRLF end lines; invalid UTF-8 reads as
+    U+FFFD once tokenized.
     """
-    raw = spark.read.option("recursiveFileLookup", "false").text(path)
-    names = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = raw.select(names.alias("doc_id"), F.col("value").alias("line"))
-    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "uri string")
-    ids = listed.select(
-        F.url_decode(F.replace(F.regexp_extract("uri", r"([^/]*)$", 1), F.lit("+"), F.lit("%2B"))).alias("doc_id")
-    )
-    empty = ids.join(lines.select("doc_id").distinct(), "doc_id", "left_anti").select(
+    files = list_documents(spark, path)
+    names = spark.createDataFrame([(name,) for _, name, _ in files], "doc_id string")
+    if not files:
+        return names.select("doc_id", F.lit(None).cast("string").alias("line"))
+    raw = spark.read.text([uri for uri, _, _ in files])
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = raw.select(decoded.alias("doc_id"), F.col("value").alias("line"))
+    empty = names.join(lines.select("doc_id").distinct(), "doc_id", "left_anti").select(
         "doc_id", F.lit(None).cast("string").alias("line")
     )
     return lines.unionByName(empty)

@@ -51,3 +51,20 @@ def test_inverted_index(spark, tables):
 def test_forward_index(spark, tables):
     folder, con = tables
     assert_same_rows(rows_of_spark(C.forward_index(spark, folder)), rows_of_duck(con, FORWARD_SQL))
+
+
+SURVEY_NAMED = [
+    ("doc_word_count", C.doc_word_count, C.DOC_WORD_COUNT_SQL),
+    ("term_frequency", C.term_frequency, C.TERM_FREQUENCY_SQL),
+    ("tfidf", C.tfidf, C.TFIDF_SQL),
+    ("search", I.search, I.SEARCH_SQL),
+    ("rank", I.rank, I.RANKED_SEARCH_JOB_SQL),
+    ("write_term_scores", I.write_term_scores, I.WRITE_TERM_SCORES_SQL),
+    ("write_doc_scores", I.write_doc_scores, I.WRITE_DOC_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SURVEY_NAMED, ids=[c[0] for c in SURVEY_NAMED])
+def test_operator_matches_duckdb(spark, tables, name, job, sql):
+    folder, con = tables
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(con, sql))
