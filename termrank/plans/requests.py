@@ -31,21 +31,38 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return Q.distinct_requests(_requests(spark, folder)).select("request_id", "valid", "reason", "n_pieces", "copies")
 
 
-def request_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of every valid request against its collection's index.
+def score_requests(valid: DataFrame, index: DataFrame) -> DataFrame:
+    """Scores of valid requests against an index (corpus_id, term, doc_id, tfidf).
 
     Columns: request_id, corpus_id, k, doc_id, score. Each distinct piece joins the index once and
     contributes its weight times its multiplicity, so a repeated piece counts again.
     """
-    valid = Q.valid_requests(_requests(spark, folder))
     pieces = Q.request_pieces(valid).join(valid.select("request_id", "k"), "request_id")
-    index = corpus_index(spark, folder).index
-    hits = pieces.join(index, ["corpus_id", "term"])
+    hits = pieces.join(index.select("corpus_id", "term", "doc_id", "tfidf"), ["corpus_id", "term"])
     return hits.groupBy("request_id", "corpus_id", "k", "doc_id").agg(
         F.sum(F.col("tfidf") * F.col("multiplicity")).alias("score")
     )
 
 
+def top_k_answers(scores: DataFrame) -> DataFrame:
+    """Each request's top k scored documents (all when k is null): request_id, position, doc_id, score."""
+    ranked = positions(scores, ["request_id"], rank_order())
+    return ranked.where(F.col("k").isNull() | (F.col("position") <= F.col("k"))).select(
+        "request_id", "position", "doc_id", "score"
+    )
+
+
+def hit_requests(valid: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """request_id of the valid requests with a piece in their collection's vocabulary (corpus_id, term)."""
+    return Q.request_pieces(valid).join(vocabulary, ["corpus_id", "term"], "left_semi").select("request_id").distinct()
+
+
+def request_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every valid request against its collection's index (see :func:`score_requests`)."""
+    valid = Q.valid_requests(_requests(spark, folder))
+    return score_requests(valid, corpus_index(spark, folder).index)
+
+
 BATCH_SEARCH_REQUESTS_SQL = with_requests(
     """
 SELECT p.request_id, p.corpus_id, ix.doc_id, sum(ix.tfidf * p.multiplicity) AS score
@@ -77,11 +94,7 @@ WHERE k IS NULL OR position <= k
 
 def batch_top_k_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid request's top k documents (all when k is null): request_id, position, doc_id, score."""
-    scores = request_scores(spark, folder)
-    ranked = positions(scores, ["request_id"], rank_order())
-    return ranked.where(F.col("k").isNull() | (F.col("position") <= F.col("k"))).select(
-        "request_id", "position", "doc_id", "score"
-    )
+    return top_k_answers(request_scores(spark, folder))
 
 
 ZERO_HIT_REQUESTS_SQL = with_requests(
@@ -98,8 +111,7 @@ def zero_hit_requests(spark: SparkSession, folder: str) -> DataFrame:
     submitted_at, query_text."""
     valid = Q.valid_requests(_requests(spark, folder))
     vocab = corpus_index(spark, folder).dfs.select("corpus_id", "term")
-    hit = Q.request_pieces(valid).join(vocab, ["corpus_id", "term"], "left_semi").select("request_id")
-    return valid.join(hit, "request_id", "left_anti").select(
+    return valid.join(hit_requests(valid, vocab), "request_id", "left_anti").select(
         "request_id", "corpus_id", "user_id", "submitted_at", "query_text"
     )
 

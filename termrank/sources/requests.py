@@ -16,12 +16,9 @@ from termrank.functions.text import normal_query, query_piece_count
 COLUMNS = ("corpus_id", "user_id", "query_text", "k", "submitted_at", "received_at")
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id with its columns, ``copies``, ``normal`` (the normal form),
-    ``n_pieces``, ``reason`` (null, 'null_query', 'blank_query' or 'bad_k') and ``valid``."""
-    once = requests.groupBy("request_id").agg(
-        *[F.first(c).alias(c) for c in COLUMNS], F.count(F.lit(1)).alias("copies")
-    )
+def classify_requests(requests: DataFrame) -> DataFrame:
+    """Add ``normal`` (the normal form), ``n_pieces``, ``reason`` (null, 'null_query',
+    'blank_query' or 'bad_k') and ``valid`` to rows that are one per request."""
     normal = normal_query(F.col("query_text"))
     pieces = query_piece_count(normal)
     reason = (
@@ -29,11 +26,22 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
         .when(pieces == 0, F.lit("blank_query"))
         .when(F.col("k") < 1, F.lit("bad_k"))
     )
-    return once.select(
-        "request_id", *COLUMNS, "copies", normal.alias("normal"), pieces.alias("n_pieces"), reason.alias("reason")
+    return requests.withColumns(
+        {"normal": normal, "n_pieces": pieces, "reason": reason}
     ).withColumn("valid", F.col("reason").isNull())
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per request_id with its columns, ``copies``, and the columns of
+    :func:`classify_requests`."""
+    once = requests.groupBy("request_id").agg(
+        *[F.first(c).alias(c) for c in COLUMNS], F.count(F.lit(1)).alias("copies")
+    )
+    return classify_requests(once).select(
+        "request_id", *COLUMNS, "copies", "normal", "n_pieces", "reason", "valid"
+    )
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Distinct valid requests (see :func:`distinct_requests`)."""
     return distinct_requests(requests).where("valid")
