@@ -90,12 +90,18 @@ class CorpusIndex:
 
     Attributes are lazy DataFrames sharing one plan, so a job that needs several of them reads and
     tokenizes the lines once per action.
+
+    With ``only`` (corpus_id, term pairs) the term occurrences are cut to those pairs before they
+    are counted, so counts, df, idf and weights cover just those terms, exactly, while the
+    documents and N stay whole. Searches use it to count and shuffle only the asked terms.
     """
 
-    def __init__(self, files: DataFrame, lines: DataFrame, corpora: DataFrame | None = None):
+    def __init__(self, files: DataFrame, lines: DataFrame, corpora: DataFrame | None = None, only: DataFrame | None = None):
         self.docs = current_versions(files)
         self.lines = document_lines(self.docs, lines)
         self.terms = tokenize(self.lines)
+        if only is not None:
+            self.terms = self.terms.join(only.select("corpus_id", "term").distinct(), ["corpus_id", "term"], "left_semi")
         self.counts = doc_word_count(self.terms)
         self.sizes = corpus_size(self.docs, corpora)
         self.dfs = document_frequency(self.counts)

@@ -17,10 +17,13 @@ from termrank.sources.sinks import unwritable_reason
 from termrank.sources.tables import table
 
 
-def corpus_index(spark: SparkSession, folder: str, with_corpora: bool = False) -> W.CorpusIndex:
-    """The lazy documents, counts and weights of every collection in ``folder``."""
+def corpus_index(
+    spark: SparkSession, folder: str, with_corpora: bool = False, only: DataFrame | None = None
+) -> W.CorpusIndex:
+    """The lazy documents, counts and weights of every collection in ``folder``; with ``only``
+    (corpus_id, term pairs), the statistics of just those terms."""
     corpora = table(spark, folder, "corpora") if with_corpora else None
-    return W.CorpusIndex(table(spark, folder, "corpus_files"), table(spark, folder, "corpus_lines"), corpora)
+    return W.CorpusIndex(table(spark, folder, "corpus_files"), table(spark, folder, "corpus_lines"), corpora, only)
 
 
 READ_CORPUS_SQL = with_corpus("""

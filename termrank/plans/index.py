@@ -36,9 +36,16 @@ def _report_unwritable(rows: DataFrame, path: str) -> None:
     bad.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{path}/_unwritable")
 
 
-def _term_job(rows: DataFrame, path: str, value: str) -> None:
-    write_term_lines(rows, path, value, by=("corpus_id",))
-    _report_unwritable(rows, path)
+def _term_job(rows: DataFrame, path: str, value: str) -> DataFrame:
+    """Compute ``rows`` once into a typed table in the shared folder, then write the lines and the
+    unwritable-id report from that table; returns the table, so nothing is tokenized twice."""
+    spark = rows.sparkSession
+    stored = fresh_path(spark, f"{value}-rows")
+    rows.write.mode("errorifexists").parquet(stored)
+    kept = spark.read.parquet(stored)
+    write_term_lines(kept, path, value, by=("corpus_id",))
+    _report_unwritable(kept, path)
+    return kept
 
 
 DOC_WORD_COUNT_JOB_SQL = with_corpus("SELECT corpus_id, term, doc_id, n FROM cnt")
@@ -50,9 +57,7 @@ def doc_word_count_job(spark: SparkSession, folder: str, out: str | None = None)
     Returns the counts: corpus_id, term, doc_id, n.
     """
     out = out or fresh_path(spark, "counts")
-    counts = corpus_index(spark, folder).counts
-    _term_job(counts, out, "n")
-    return counts
+    return _term_job(corpus_index(spark, folder).counts, out, "n")
 
 
 TERM_FREQUENCY_JOB_SQL = with_corpus("SELECT corpus_id, term, doc_id, tf FROM ix")
@@ -61,9 +66,7 @@ TERM_FREQUENCY_JOB_SQL = with_corpus("SELECT corpus_id, term, doc_id, tf FROM ix
 def term_frequency_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write ``term#####doc<TAB>tf`` lines per collection; returns corpus_id, term, doc_id, tf."""
     out = out or fresh_path(spark, "tf")
-    tfs = W.term_frequency(corpus_index(spark, folder).counts)
-    _term_job(tfs, out, "tf")
-    return tfs
+    return _term_job(W.term_frequency(corpus_index(spark, folder).counts), out, "tf")
 
 
 TFIDF_INDEX_JOB_SQL = with_corpus("SELECT corpus_id, term, doc_id, tfidf FROM ix")
@@ -75,9 +78,7 @@ def tfidf_index_job(spark: SparkSession, folder: str, out: str | None = None) ->
     Returns the index: corpus_id, term, doc_id, tfidf.
     """
     out = out or fresh_path(spark, "tfidf")
-    index = corpus_index(spark, folder).index
-    _term_job(index, out, "tfidf")
-    return index
+    return _term_job(corpus_index(spark, folder).index, out, "tfidf")
 
 
 def store_index(weights: DataFrame, docs: DataFrame, path: str) -> None:

@@ -60,7 +60,12 @@ def hit_requests(valid: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def request_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every valid request against its collection's index (see :func:`score_requests`)."""
     valid = Q.valid_requests(_requests(spark, folder))
-    return score_requests(valid, corpus_index(spark, folder).index)
+    return score_requests(valid, asked_index(spark, folder, valid).index)
+
+
+def asked_index(spark: SparkSession, folder: str, valid: DataFrame):
+    """The index statistics of only the terms the valid requests ask in each collection."""
+    return corpus_index(spark, folder, only=Q.request_pieces(valid))
 
 
 BATCH_SEARCH_REQUESTS_SQL = with_requests(
@@ -110,7 +115,7 @@ def zero_hit_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests matching no term of their collection: request_id, corpus_id, user_id,
     submitted_at, query_text."""
     valid = Q.valid_requests(_requests(spark, folder))
-    vocab = corpus_index(spark, folder).dfs.select("corpus_id", "term")
+    vocab = asked_index(spark, folder, valid).dfs.select("corpus_id", "term")
     return valid.join(hit_requests(valid, vocab), "request_id", "left_anti").select(
         "request_id", "corpus_id", "user_id", "submitted_at", "query_text"
     )
@@ -128,7 +133,7 @@ FROM pcs p LEFT JOIN idfs i USING (corpus_id, term)
 def query_term_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid request and distinct piece: request_id, term, multiplicity, df (0 if absent), idf."""
     valid = Q.valid_requests(_requests(spark, folder))
-    idfs = corpus_index(spark, folder).idfs.select("corpus_id", "term", "df", "idf")
+    idfs = asked_index(spark, folder, valid).idfs.select("corpus_id", "term", "df", "idf")
     return Q.request_pieces(valid).join(idfs, ["corpus_id", "term"], "left").select(
         "request_id", "term", "multiplicity", F.coalesce("df", F.lit(0)).cast("bigint").alias("df"), "idf"
     )

@@ -16,7 +16,7 @@ from termrank.sources.listing import current_versions
 
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with repeated ``(file_id, byte_offset)`` rows (exact copies) kept once."""
-    return lines.dropDuplicates(["file_id", "byte_offset"])
+    return lines.select("file_id", "byte_offset", "line").dropDuplicates(["file_id", "byte_offset"])
 
 
 def document_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from termrank.operators import weights as W
 from termrank.sources import listing as L
+from termrank.sources.corpus import unique_lines
 from termrank.streaming.arrivals import (
     CORPUS_FILES_SCHEMA,
     CORPUS_LINES_SCHEMA,
@@ -80,14 +81,13 @@ class DocumentState:
         return (
             lines.where(F.col("bucket").isin(buckets))
             .join(file_ids, "file_id", "left_semi")
-            .dropDuplicates(["file_id", "byte_offset"])
-            .select(*LINE_COLUMNS)
+            .transform(unique_lines)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         new_files = batch.where(~F.col("is_line")).select(*FILE_COLUMNS).dropDuplicates(["file_id"])
-        new_lines = batch.where(F.col("is_line")).select(*LINE_COLUMNS).dropDuplicates(["file_id", "byte_offset"])
+        new_lines = unique_lines(batch.where(F.col("is_line")))
         write_batch(new_files, f"{self.out}/listing", batch_id)
         write_batch(new_lines.withColumn("bucket", _bucket(F.col("file_id"))), f"{self.out}/lines", batch_id, ("bucket",))
         listing = self._listing(batch_id)
