@@ -6,6 +6,9 @@ of the latest batch that changed it; a key changed to no rows is thereby deleted
 append, so a stopped job that reruns a batch rewrites that batch's folders and leaves the
 committed state of earlier batches as it was. Readers that filter on the row columns (a term, a
 collection) have that filter pushed into the Parquet scan of the rows.
+
+Rows are split into buckets of a hash of the key, so reading the current rows of a few keys
+scans only their buckets, however many rows earlier batches wrote.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from termrank.streaming.arrivals import BATCH, read_batches, write_batch
 
+BUCKETS = 64
+
 
 class ChangeTable:
     """Rows keyed by ``key`` columns; ``schema`` is the DDL of the row columns, keys included."""
@@ -27,10 +32,16 @@ class ChangeTable:
         types = dict(field.split(" ", 1) for field in (f.strip() for f in schema.split(",")))
         self.key_schema = ", ".join(f"{k} {types[k]}" for k in key)
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+    def _rows(self, before: int | None) -> DataFrame:
+        return read_batches(self.spark, f"{self.path}/rows", self.schema + ", bucket int", before)
+
     def write(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of every key in ``keys`` by the matching ``rows`` (possibly none)."""
         write_batch(keys.select(*self.key).distinct(), f"{self.path}/keys", batch_id)
-        write_batch(rows, f"{self.path}/rows", batch_id)
+        write_batch(rows.withColumn("bucket", self._bucket()), f"{self.path}/rows", batch_id, ("bucket",))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Each key with the batch that last changed it (among batches below ``before``)."""
@@ -39,12 +50,16 @@ class ChangeTable:
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table's rows as of the end of the batches below ``before`` (all batches when None)."""
-        rows = read_batches(self.spark, f"{self.path}/rows", self.schema, before)
-        return rows.join(self.latest(before), [*self.key, BATCH], "left_semi").drop(BATCH)
+        return self._rows(before).join(self.latest(before), [*self.key, BATCH], "left_semi").drop(BATCH, "bucket")
 
     def current_of(self, keys: DataFrame, before: int) -> DataFrame:
-        """The current rows of the given keys only, as of the batches below ``before``."""
+        """The current rows of the given keys only, as of the batches below ``before``.
+
+        Only the buckets of the given keys are scanned; their ids, at most ``BUCKETS`` small
+        integers, are the one thing collected to the driver.
+        """
         wanted = keys.select(*self.key).distinct()
+        buckets = [r[0] for r in wanted.select(self._bucket()).distinct().collect()]
         latest = self.latest(before).join(wanted, self.key, "left_semi")
-        rows = read_batches(self.spark, f"{self.path}/rows", self.schema, before)
-        return rows.join(latest, [*self.key, BATCH], "left_semi").drop(BATCH)
+        rows = self._rows(before).where(F.col("bucket").isin(buckets))
+        return rows.join(latest, [*self.key, BATCH], "left_semi").drop(BATCH, "bucket")
