@@ -53,10 +53,11 @@ def corpus_size(docs: DataFrame, corpora: DataFrame | None = None) -> DataFrame:
 def document_frequency(counts: DataFrame) -> DataFrame:
     """df per (corpus_id, term).
 
-    Counting ``n`` (never null) rather than rows keeps the counts' shuffle identical to the one the
-    weights read, so Spark computes and shuffles the counts once for both.
+    df is summed as ``least(n, 1)``, which is 1 for every posting. A plain row count would let the
+    optimizer drop ``n`` from the counts it reads; keeping ``n`` keeps the counts' plan identical
+    to the one the weights read, so Spark reuses that shuffle and tokenizes the lines once.
     """
-    return counts.groupBy("corpus_id", "term").agg(F.count("n").alias("df"))
+    return counts.groupBy("corpus_id", "term").agg(F.sum(F.least(F.col("n"), F.lit(1))).cast("bigint").alias("df"))
 
 
 def inverse_document_frequency(dfs: DataFrame, sizes: DataFrame) -> DataFrame:

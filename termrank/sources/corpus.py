@@ -15,8 +15,17 @@ from termrank.sources.listing import current_versions
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with repeated ``(file_id, byte_offset)`` rows (exact copies) kept once."""
-    return lines.select("file_id", "byte_offset", "line").dropDuplicates(["file_id", "byte_offset"])
+    """Raw lines with repeated ``(file_id, byte_offset)`` rows (exact copies) kept once.
+
+    The lines are hashed on the key before de-duplicating. Copies are rare, so combining before
+    the shuffle saves little, while the sort it needs would run inside the scan tasks; after the
+    shuffle the sort runs spread over all tasks, with one exchange either way.
+    """
+    return (
+        lines.select("file_id", "byte_offset", "line")
+        .repartition("file_id", "byte_offset")
+        .dropDuplicates(["file_id", "byte_offset"])
+    )
 
 
 def document_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
