@@ -45,7 +45,12 @@ def heavy_hitters(items: DataFrame, item: str, weight: str, k: int) -> DataFrame
     summaries = items.select(F.col(item).alias("item"), F.col(weight).cast("double").alias("weight")).mapInPandas(
         _summarise(k), SUMMARY_SCHEMA
     )
-    total = summaries.agg(F.sum("total").alias("total"))
-    est = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("weight").alias("weight_est"))
-    # One row, so broadcasting it is free.
-    return est.crossJoin(F.broadcast(total))
+    total = summaries.agg(F.sum("total").alias("total")).withColumn("_one", F.lit(1))
+    est = (
+        summaries.where(F.col("item").isNotNull())
+        .groupBy("item")
+        .agg(F.sum("weight").alias("weight_est"))
+        .withColumn("_one", F.lit(1))
+    )
+    # The total is a single row, so attaching it to every estimate is a broadcast lookup.
+    return est.join(F.broadcast(total), "_one").drop("_one")
