@@ -53,7 +53,7 @@ def test_forward_index(spark, tables):
     assert_same_rows(rows_of_spark(C.forward_index(spark, folder)), rows_of_duck(con, FORWARD_SQL))
 
 
-SURVEY_NAMED = [
+OPERATOR_JOBS = [
     ("doc_word_count", C.doc_word_count, C.DOC_WORD_COUNT_SQL),
     ("term_frequency", C.term_frequency, C.TERM_FREQUENCY_SQL),
     ("tfidf", C.tfidf, C.TFIDF_SQL),
@@ -64,7 +64,7 @@ SURVEY_NAMED = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", SURVEY_NAMED, ids=[c[0] for c in SURVEY_NAMED])
+@pytest.mark.parametrize("name,job,sql", OPERATOR_JOBS, ids=[c[0] for c in OPERATOR_JOBS])
 def test_operator_matches_duckdb(spark, tables, name, job, sql):
     folder, con = tables
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(con, sql))
