@@ -40,12 +40,15 @@ class ChangeTable:
 
     def write(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of every key in ``keys`` by the matching ``rows`` (possibly none)."""
-        write_batch(keys.select(*self.key).distinct(), f"{self.path}/keys", batch_id)
+        write_batch(keys.select(*self.key).distinct().withColumn("bucket", self._bucket()), f"{self.path}/keys", batch_id, ("bucket",))
         write_batch(rows.withColumn("bucket", self._bucket()), f"{self.path}/rows", batch_id, ("bucket",))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """Each key with the batch that last changed it (among batches below ``before``)."""
-        keys = read_batches(self.spark, f"{self.path}/keys", self.key_schema, before)
+    def latest(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Each key with the batch that last changed it (among batches below ``before``), from
+        the given buckets only when ``buckets`` is given."""
+        keys = read_batches(self.spark, f"{self.path}/keys", self.key_schema + ", bucket int", before)
+        if buckets is not None:
+            keys = keys.where(F.col("bucket").isin(buckets))
         return keys.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
 
     def current(self, before: int | None = None) -> DataFrame:
@@ -60,6 +63,6 @@ class ChangeTable:
         """
         wanted = keys.select(*self.key).distinct()
         buckets = [r[0] for r in wanted.select(self._bucket()).distinct().collect()]
-        latest = self.latest(before).join(wanted, self.key, "left_semi")
+        latest = self.latest(before, buckets).join(wanted, self.key, "left_semi")
         rows = self._rows(before).where(F.col("bucket").isin(buckets))
         return rows.join(latest, [*self.key, BATCH], "left_semi").drop(BATCH, "bucket")
