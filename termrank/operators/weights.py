@@ -103,11 +103,25 @@ class CorpusIndex:
         self.terms = tokenize(self.lines)
         if only is not None:
             self.terms = self.terms.join(only.select("corpus_id", "term").distinct(), ["corpus_id", "term"], "left_semi")
-        self.counts = doc_word_count(self.terms)
         self.sizes = corpus_size(self.docs, corpora)
-        self.dfs = document_frequency(self.counts)
+        self._derive(doc_word_count(self.terms))
+
+    def _derive(self, counts: DataFrame) -> None:
+        self.counts = counts
+        self.dfs = document_frequency(counts)
         self.idfs = inverse_document_frequency(self.dfs, corpus_size(self.docs))
-        self.weights = tfidf(self.counts, self.idfs)
+        self.weights = tfidf(counts, self.idfs)
+
+    def stage_counts(self, path: str) -> "CorpusIndex":
+        """Write the counts once to ``path`` and base df, idf and the weights on the stored copy.
+
+        The weights read the counts twice (for df and for the join), and Spark would tokenize the
+        lines once per read; after staging, the lines are tokenized once and the far smaller
+        counts are read twice. Returns this index.
+        """
+        self.counts.write.mode("errorifexists").parquet(path)
+        self._derive(self.counts.sparkSession.read.parquet(path))
+        return self
 
     @property
     def index(self) -> DataFrame:

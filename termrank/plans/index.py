@@ -78,7 +78,13 @@ def tfidf_index_job(spark: SparkSession, folder: str, out: str | None = None) ->
     Returns the index: corpus_id, term, doc_id, tfidf.
     """
     out = out or fresh_path(spark, "tfidf")
-    return _term_job(corpus_index(spark, folder).index, out, "tfidf")
+    return _term_job(staged_index(spark, folder).index, out, "tfidf")
+
+
+def staged_index(spark: SparkSession, folder: str) -> W.CorpusIndex:
+    """The corpus index with its counts written once to the shared folder, so that the lines are
+    tokenized once for both df and the weights."""
+    return corpus_index(spark, folder).stage_counts(fresh_path(spark, "counts"))
 
 
 def store_index(weights: DataFrame, docs: DataFrame, path: str) -> None:
@@ -114,7 +120,7 @@ def stored_index_build(spark: SparkSession, folder: str, out: str | None = None)
     """Build and store every collection's index; returns what reads back (corpus_id, term, doc_id,
     tfidf, df, n_docs)."""
     out = out or fresh_path(spark, "stored-index")
-    ix = corpus_index(spark, folder)
+    ix = staged_index(spark, folder)
     store_index(ix.weights, ix.docs, out)
     return read_stored_index(spark, out).select(*INDEX_COLUMNS)
 
@@ -155,7 +161,7 @@ def ranked_search_job(
     in rank order. Returns corpus_id, position, doc_id, score.
     """
     out = out or fresh_path(spark, "ranked-search")
-    ix = corpus_index(spark, folder)
+    ix = staged_index(spark, folder)
     store_index(ix.weights, ix.docs, out)
     ranked = ranked_search(read_stored_index(spark, out), spark, query)
     write_score_lines(ranked, f"{out}/ranked", [F.col("position")], by=("corpus_id",))
