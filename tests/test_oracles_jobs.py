@@ -1,5 +1,7 @@
 """Whole jobs and audits agree with their DuckDB statements on the small table sets."""
 
+import os
+
 import pytest
 
 from termrank.plans import audit as A
@@ -68,3 +70,14 @@ OPERATOR_JOBS = [
 def test_operator_matches_duckdb(spark, tables, name, job, sql):
     folder, con = tables
     assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(con, sql))
+
+
+def test_two_builds_to_different_folders(spark, scratch):
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    first = I.stored_index_build(spark, folder, f"{scratch}/a").count()
+    second = I.stored_index_build(spark, folder, f"{scratch}/b").count()
+    assert first == second > 0
+    with pytest.raises(Exception):
+        I.stored_index_build(spark, folder, f"{scratch}/a")
