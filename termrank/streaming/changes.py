@@ -7,8 +7,9 @@ append, so a stopped job that reruns a batch rewrites that batch's folders and l
 committed state of earlier batches as it was. Readers that filter on the row columns (a term, a
 collection) have that filter pushed into the Parquet scan of the rows.
 
-Rows are split into buckets of a hash of the key, so reading the current rows of a few keys
-scans only their buckets, however many rows earlier batches wrote.
+Rows (and keys) can be split into buckets of a hash of the key, so reading the current rows of a
+few keys scans only their buckets, however many rows earlier batches wrote. A table that is only
+ever read whole needs no buckets and writes one small file per batch instead.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ BUCKETS = 64
 
 
 class ChangeTable:
-    """Rows keyed by ``key`` columns; ``schema`` is the DDL of the row columns, keys included."""
+    """Rows keyed by ``key`` columns; ``schema`` is the DDL of the row columns, keys included.
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str):
+    ``buckets`` is the number of key buckets (0 for none).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.path = path.rstrip("/")
         self.key = key
         self.schema = schema
@@ -33,15 +38,21 @@ class ChangeTable:
         self.key_schema = ", ".join(f"{k} {types[k]}" for k in key)
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)).cast("int").alias("bucket")
+        return F.pmod(F.xxhash64(*self.key), F.lit(max(self.buckets, 1))).cast("int").alias("bucket")
+
+    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        if self.buckets:
+            write_batch(rows.withColumn("bucket", self._bucket()), path, batch_id, ("bucket",))
+        else:
+            write_batch(rows.withColumn("bucket", F.lit(0)).coalesce(1), path, batch_id)
 
     def _rows(self, before: int | None) -> DataFrame:
         return read_batches(self.spark, f"{self.path}/rows", self.schema + ", bucket int", before)
 
     def write(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of every key in ``keys`` by the matching ``rows`` (possibly none)."""
-        write_batch(keys.select(*self.key).distinct().withColumn("bucket", self._bucket()), f"{self.path}/keys", batch_id, ("bucket",))
-        write_batch(rows.withColumn("bucket", self._bucket()), f"{self.path}/rows", batch_id, ("bucket",))
+        self._write(keys.select(*self.key).distinct(), f"{self.path}/keys", batch_id)
+        self._write(rows, f"{self.path}/rows", batch_id)
 
     def latest(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """Each key with the batch that last changed it (among batches below ``before``), from

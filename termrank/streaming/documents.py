@@ -67,8 +67,8 @@ class DocumentState:
         self.spark = spark
         self.out = out.rstrip("/")
         self.keep = set(keep)
-        self.statuses = ChangeTable(spark, f"{self.out}/statuses", ["file_id"], STATUS_SCHEMA)
-        self.documents = ChangeTable(spark, f"{self.out}/documents", ["corpus_id", "doc_id"], DOCUMENT_SCHEMA)
+        self.statuses = ChangeTable(spark, f"{self.out}/statuses", ["file_id"], STATUS_SCHEMA, buckets=0)
+        self.documents = ChangeTable(spark, f"{self.out}/documents", ["corpus_id", "doc_id"], DOCUMENT_SCHEMA, buckets=0)
         self.counts = ChangeTable(spark, f"{self.out}/counts", ["corpus_id", "doc_id"], COUNT_SCHEMA)
 
     def _listing(self, upto: int) -> DataFrame:
