@@ -108,9 +108,15 @@ def store_index(weights: DataFrame, docs: DataFrame, path: str) -> None:
     docs.select("corpus_id", "doc_id", "path", "file_id").write.mode("errorifexists").parquet(f"{path}/docs")
 
 
+STORED_INDEX_SCHEMA = "corpus_id bigint, term string, doc_id string, n bigint, tfidf double, df bigint, n_docs bigint"
+
+
 def read_stored_index(spark: SparkSession, path: str) -> DataFrame:
-    """The stored index: corpus_id, term, doc_id, n, tfidf, df, n_docs."""
-    return spark.read.parquet(f"{path}/index")
+    """The stored index: corpus_id, term, doc_id, n, tfidf, df, n_docs.
+
+    The schema is given rather than inferred, so the collection folders read back as bigint ids.
+    """
+    return spark.read.schema(STORED_INDEX_SCHEMA).parquet(f"{path}/index")
 
 
 STORED_INDEX_BUILD_SQL = with_corpus("SELECT corpus_id, term, doc_id, tfidf, df, n_docs FROM ix")

@@ -76,7 +76,10 @@ def test_two_builds_to_different_folders(spark, scratch):
     from tests.conftest import data_dir
 
     folder = os.path.join(data_dir(), "sf0.001")
-    first = I.stored_index_build(spark, folder, f"{scratch}/a").count()
+    built = I.stored_index_build(spark, folder, f"{scratch}/a")
+    assert dict(built.dtypes) == {"corpus_id": "bigint", "term": "string", "doc_id": "string", "tfidf": "double",
+                                  "df": "bigint", "n_docs": "bigint"}
+    first = built.count()
     second = I.stored_index_build(spark, folder, f"{scratch}/b").count()
     assert first == second > 0
     with pytest.raises(Exception):
