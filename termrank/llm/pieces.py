@@ -11,12 +11,12 @@ back through the encoding that merging step by step would give. Characters witho
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +28,10 @@ SPACE = "▁"
 KNOWN_PARTS = 1_000_000
 
 
+def piece_file(name: str = "piece_bpe_32k.model") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class Pieces:
     """A byte-pair vocabulary, with what is needed to tell which pieces can be neighbours."""
 
@@ -38,7 +42,9 @@ class Pieces:
         self.size = model.get_piece_size()
         self.names = [model.id_to_piece(i) for i in range(self.size)]
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(self.size) if model.is_byte(i)}
-        self.value = {i: b for b, i in self.bytes.items()}
+        self.raw = [name.encode() for name in self.names]
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         plain = [i for i in range(self.size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         ids = {self.names[i]: i for i in plain}
         # Rank 0 is that of characters, which no merge forms; better scores merge earlier.
@@ -66,7 +72,13 @@ class Pieces:
         self.usable = sorted(whole, key=lambda i: self.names[i])
         self.longest = max(len(self.names[i]) for i in whole)
         # Two characters that are neighbours in no piece are never merged: texts are cut between them.
-        self.joined = np.unique([(ord(a) << 21) | ord(b) for p in ids for a, b in zip(p, p[1:])])
+        letters = sorted({c for p in ids if len(p) > 1 for c in p})
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for p in ids:
+            row = self.letter[[ord(c) for c in p]]
+            self.joined[row[:-1], row[1:]] = True
         self.known: dict[str, int] = {}
         self.codes: list[np.ndarray] = []
 
@@ -179,14 +191,13 @@ class Pieces:
             self.known.clear()
             self.codes.clear()
         joined = "\0".join(SPACE + t.replace(" ", SPACE) if t else "" for t in texts)
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
+        letters = self.letter[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
         lengths = np.array([len(t) + (len(t) > 0) for t in texts])
-        pair = (points[:-1] << 21) | points[1:]
-        letters, pair = np.unique(pair, return_inverse=True)
-        cuts = np.flatnonzero(~np.isin(letters, self.joined)[pair]) + 1
         begin = np.cumsum(lengths + 1) - lengths - 1
-        cuts = np.unique(np.concatenate([cuts, begin, begin + lengths, [len(joined)]]))
-        cuts = cuts[cuts <= len(joined)]
+        cut = np.ones(len(joined) + 1, bool)
+        cut[1:-1] = ~self.joined[letters[:-1], letters[1:]]
+        cut[begin] = cut[begin + lengths] = True
+        cuts = np.flatnonzero(cut)
         bounds = cuts.tolist()
         parts = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
         new = [p for p in dict.fromkeys(parts) if p not in self.known]
@@ -198,8 +209,9 @@ class Pieces:
         inside = np.ones(len(parts), bool)
         inside[np.searchsorted(start, (begin + lengths)[:-1])] = False
         used = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))[inside]
-        distinct, used = np.unique(used, return_inverse=True)
-        arrays = [self.codes[i] for i in distinct]
+        present = np.bincount(used, minlength=len(self.codes)) > 0
+        arrays = [self.codes[i] for i in np.flatnonzero(present)]
+        used = (np.cumsum(present) - 1)[used]
         sizes = np.array([len(x) for x in arrays], np.int64)
         pool = np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
         at, n = (np.cumsum(sizes) - sizes)[used], sizes[used]
@@ -210,10 +222,46 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text that has these ids."""
-        raw = b"".join(bytes([self.value[i]]) if i in self.value else self.names[i].encode() for i in ids)
+        raw = b"".join(map(self.raw.__getitem__, ids))
         return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 @lru_cache(maxsize=2)
 def pieces(path: str) -> Pieces:
     return Pieces(path)
+
+
+def with_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids``, the text's piece ids; null counts as empty and has none."""
+
+    @F.pandas_udf("array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        vocabulary = pieces(path)
+        for texts in batches:
+            ids, counts = vocabulary.encode(texts.tolist())
+            yield pd.Series(np.split(ids, np.cumsum(counts)[:-1]), index=texts.index, dtype=object)
+
+    return docs.withColumn("ids", encode(whole_text(text)))
+
+
+def with_decoded(docs: DataFrame, path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
+    """``docs`` with the text that has these ids; null ids give null."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        vocabulary = pieces(path)
+        return values.map(lambda x: None if x is None else vocabulary.decode(x))
+
+    return docs.withColumn(name, decode(F.col(ids)))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every whole text of ``documents``, and whether they decode to the same text."""
+    docs = with_pieces(table(spark, folder, "documents").select("doc_id", "text"), piece_file())
+    return with_decoded(docs, piece_file()).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), (F.col("decoded") == whole_text()).alias("restored"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with ``ids`` in addition; an ``ids`` column that is there already is replaced."""
+    return with_pieces(docs, piece_file())

@@ -153,4 +153,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the documents that the quality rules reject."""
     verdict = judged(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), trusted_documents(spark, folder))
-    return verdict.where("kept").select("row.*")
+    # A filter on "kept" would have the whole verdict worked out twice, in the filter and above it.
+    kept = F.explode_outer(F.when(F.col("kept"), F.array("row")))
+    return verdict.select(kept.alias("row")).where("row is not null").select("row.*")
