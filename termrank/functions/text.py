@@ -27,7 +27,6 @@ WORD_WITH_BLANKS = (
 LINE_BREAKS = r"[\r\n]+"
 # Query pieces are separated by runs of these six characters: space, tab, LF, CR, VT, FF.
 QUERY_BLANKS = r"[ \t\n\r\x0B\f]+"
-_QUERY_EDGES = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
 
 
 def _cut(text: Column) -> Column:
@@ -52,8 +51,7 @@ def terms_array(text: Column) -> Column:
 
 def normal_query(query: Column) -> Column:
     """A query's pieces, lower-cased and joined by single spaces; '' when it has none, null when null."""
-    trimmed = F.regexp_replace(query, _QUERY_EDGES, "")
-    return F.lower(F.regexp_replace(trimmed, QUERY_BLANKS, " "))
+    return F.lower(F.btrim(F.regexp_replace(query, QUERY_BLANKS, " ")))
 
 
 def query_piece_count(normal: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, digits with an optional fraction or a fraction alone, an optional exponent;
 # or exactly NaN, Infinity or -Infinity. No blanks anywhere.
-NUMBER = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 
 
 def is_number(text: Column) -> Column:

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from termrank.operators import search as S
 from termrank.operators import weights as W
-from termrank.operators.ranking import positions
+from termrank.operators.ranking import positions, top_k
 from termrank.plans.corpus import corpus_index
 from termrank.plans.sql import with_corpus
 from termrank.sources.saved import classify_saved_lines
-from termrank.sources.sinks import unwritable_reason
 from termrank.sources.sinks import write_doc_scores as write_score_lines
 from termrank.sources.sinks import write_term_scores as write_term_lines
 from termrank.sources.tables import fresh_path, table
@@ -28,14 +27,6 @@ EXAMPLE_QUERY = "Kalo quorvane kalo zzqxmissing"
 INDEX_COLUMNS = ["corpus_id", "term", "doc_id", "tfidf", "df", "n_docs"]
 
 
-def _report_unwritable(rows: DataFrame, path: str) -> None:
-    """Record the documents a text result leaves out, in ``<path>/_unwritable`` (hidden from folder reads)."""
-    bad = rows.select("corpus_id", "doc_id").distinct().select(
-        "corpus_id", "doc_id", unwritable_reason(F.col("doc_id")).alias("reason")
-    )
-    bad.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{path}/_unwritable")
-
-
 def _term_job(rows: DataFrame, path: str, value: str) -> DataFrame:
     """Compute ``rows`` once into a typed table in the shared folder, then write the lines and the
     unwritable-id report from that table; returns the table, so nothing is tokenized twice."""
@@ -44,7 +35,6 @@ def _term_job(rows: DataFrame, path: str, value: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(stored)
     kept = spark.read.parquet(stored)
     write_term_lines(kept, path, value, by=("corpus_id",))
-    _report_unwritable(kept, path)
     return kept
 
 
@@ -152,14 +142,15 @@ FROM (SELECT ix.corpus_id, ix.doc_id, sum(ix.tfidf) AS score
 """)
 
 
-def ranked_search(index: DataFrame, spark: SparkSession, query: str) -> DataFrame:
-    """Search and rank in one plan: corpus_id, position, doc_id, score."""
+def ranked_search(index: DataFrame, spark: SparkSession, query: str, k: int | None = None) -> DataFrame:
+    """Search and rank in one plan, the first ``k`` per collection or all: corpus_id, position, doc_id, score."""
     scores = S.search(S.match_postings(index, spark, query))
-    return positions(scores, ["corpus_id"], S.rank_order()).select("corpus_id", "position", "doc_id", "score")
+    ranked = positions(scores, ["corpus_id"], S.rank_order()) if k is None else top_k(scores, ["corpus_id"], S.rank_order(), k)
+    return ranked.select("corpus_id", "position", "doc_id", "score")
 
 
 def ranked_search_job(
-    spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY, out: str | None = None
+    spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY, out: str | None = None, k: int | None = None
 ) -> DataFrame:
     """Build the index once, store it, search the stored copy and write ranked ``doc<TAB>score`` lines.
 
@@ -169,7 +160,7 @@ def ranked_search_job(
     out = out or fresh_path(spark, "ranked-search")
     ix = staged_index(spark, folder)
     store_index(ix.weights, ix.docs, out)
-    ranked = ranked_search(read_stored_index(spark, out), spark, query)
+    ranked = ranked_search(read_stored_index(spark, out), spark, query, k)
     write_score_lines(ranked, f"{out}/ranked", [F.col("position")], by=("corpus_id",))
     return ranked
 
@@ -198,7 +189,7 @@ def read_term_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def text_index_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every collection's index as text lines and parse them back: corpus_id, term, doc_id, tfidf."""
     out = out or fresh_path(spark, "text-index")
-    index = corpus_index(spark, folder).index
+    index = staged_index(spark, folder).index
     write_term_lines(index, out, "tfidf", by=("corpus_id",))
     return read_term_folder(spark, out, "tfidf").withColumnRenamed("value", "tfidf")
 
@@ -220,7 +211,7 @@ def index_as_of(spark: SparkSession, folder: str, cutoff: str = AS_OF, out: str
     """
     out = out or fresh_path(spark, "index-as-of")
     files = table(spark, folder, "corpus_files").where(F.col("modified_at") < F.to_timestamp(F.lit(cutoff)))
-    ix = W.CorpusIndex(files, table(spark, folder, "corpus_lines"))
+    ix = W.CorpusIndex(files, table(spark, folder, "corpus_lines")).stage_counts(fresh_path(spark, "counts"))
     stamp = cutoff.replace(" ", "T").replace(":", "")
     store_index(ix.weights, ix.docs, f"{out}/as_of={stamp}")
     return read_stored_index(spark, f"{out}/as_of={stamp}").select("corpus_id", "term", "doc_id", "tfidf")
@@ -238,9 +229,9 @@ def search(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> Data
     return S.search(S.match_postings(corpus_index(spark, folder).index, spark, query))
 
 
-def rank(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> DataFrame:
-    """Ranked scores per collection, without storing the index: corpus_id, position, doc_id, score."""
-    return ranked_search(corpus_index(spark, folder).index, spark, query)
+def rank(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY, k: int | None = None) -> DataFrame:
+    """Ranked scores per collection, the first ``k`` or all, without storing the index: corpus_id, position, doc_id, score."""
+    return ranked_search(corpus_index(spark, folder).index, spark, query, k)
 
 
 WRITE_TERM_SCORES_SQL = with_corpus("""

@@ -47,27 +47,36 @@ def merge_versions(spark: SparkSession, stored: str, files: DataFrame, lines: Da
     return untouched.unionByName(refreshed.select(*cols)), docs
 
 
+def listing_key(files: DataFrame) -> str:
+    """A name for the rows of a listing, the same in any order."""
+    row = F.xxhash64(*files.columns).cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+    return f"{n}-{int(total) % (1 << 64):016x}"
+
+
 def incremental_index_refresh(
     spark: SparkSession, folder: str, first_before: str = FIRST_BUILD_BEFORE, out: str | None = None
 ) -> DataFrame:
     """Build the first index, merge every later listing row into it, return the merged index.
 
-    ``<out>/base`` and ``<out>/merged`` each hold committed attempts; a rerun after a stop reuses
-    whatever was committed and finishes the rest, giving the same final table.
+    ``<out>/base`` and ``<out>/merged`` hold committed attempts for each listing they were made from. A
+    rerun after a stop reuses whatever was committed and finishes the rest, giving the same final
+    table; a call after more rows arrived merges those too.
     Columns: corpus_id, term, doc_id, tfidf, df, n_docs.
     """
     out = out or fresh_path(spark, "index-refresh")
     files = table(spark, folder, "corpus_files")
     lines = table(spark, folder, "corpus_lines")
-    base = committed_attempt(spark, f"{out}/base", STORED_TABLES)
+    early = files.where(F.col("listed_at") < F.to_timestamp(F.lit(first_before)))
+    base_path, merged_path = f"{out}/base/{listing_key(early)}", f"{out}/merged/{listing_key(early)}-{listing_key(files)}"
+    base = committed_attempt(spark, base_path, STORED_TABLES)
     if base is None:
-        base = new_attempt(f"{out}/base")
-        early = files.where(F.col("listed_at") < F.to_timestamp(F.lit(first_before)))
+        base = new_attempt(base_path)
         ix = W.CorpusIndex(early, lines)
         store_index(ix.weights, ix.docs, base)
-    merged = committed_attempt(spark, f"{out}/merged", STORED_TABLES)
+    merged = committed_attempt(spark, merged_path, STORED_TABLES)
     if merged is None:
-        merged = new_attempt(f"{out}/merged")
+        merged = new_attempt(merged_path)
         weights, docs = merge_versions(spark, base, files, lines)
         store_index(weights, docs, merged)
     return read_stored_index(spark, merged).select(*INDEX_COLUMNS)

@@ -8,6 +8,8 @@ documents as texts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,12 @@ from termrank.sources.listing import current_versions
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with repeated ``(file_id, byte_offset)`` rows (exact copies) kept once.
+    """Raw lines with repeated ``(file_id, byte_offset)`` rows kept once.
 
-    The lines are hashed on the key before de-duplicating. Copies are rare, so combining before
-    the shuffle saves little, while the sort it needs would run inside the scan tasks; after the
-    shuffle the sort runs spread over all tasks, with one exchange either way.
+    Such rows are exact copies, so they are compared as a whole. That needs hash aggregates only,
+    where keeping the first line of each key would sort all lines.
     """
-    return (
-        lines.select("file_id", "byte_offset", "line")
-        .repartition("file_id", "byte_offset")
-        .dropDuplicates(["file_id", "byte_offset"])
-    )
+    return lines.select("file_id", "byte_offset", "line").distinct()
 
 
 def document_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,7 +88,8 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     names = spark.createDataFrame([(name,) for _, name, _ in files], "doc_id string")
     if not files:
         return names.select("doc_id", F.lit(None).cast("string").alias("line"))
-    raw = spark.read.text([uri for uri, _, _ in files])
+    # A path is a pattern to the reader; these characters would not stand for themselves.
+    raw = spark.read.text([re.sub(r"([\\\[\]{}*?])", r"\\\1", uri) for uri, _, _ in files])
     decoded = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     lines = raw.select(decoded.alias("doc_id"), F.col("value").alias("line"))
     empty = names.join(lines.select("doc_id").distinct(), "doc_id", "left_anti").select(
