@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def groups(texts: list[str], size: int) -> Iterator[list[str]]:
+    """``texts`` in order, in lists that end once they hold ``size`` characters; bounds a task's memory."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or end == len(texts):
+            yield texts[start:end]
+            start, held = end, 0
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new table in the cluster's shared folder and read back.
 

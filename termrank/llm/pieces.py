@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.llm.columns import whole_text
+from termrank.llm.columns import groups, whole_text
 from termrank.sources.tables import table
 
 SPACE = "▁"
 #: A worker forgets encoded parts once it holds more than this many.
-KNOWN_PARTS = 1_000_000
+KNOWN_PARTS = 250_000
+#: Texts are encoded in groups of about this many characters.
+GROUP = 3_000_000
 
 
 def piece_file(name: str = "piece_bpe_32k.model") -> str:
@@ -238,8 +240,11 @@ def with_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = pieces(path)
         for texts in batches:
-            ids, counts = vocabulary.encode(texts.tolist())
-            yield pd.Series(np.split(ids, np.cumsum(counts)[:-1]), index=texts.index, dtype=object)
+            found: list[np.ndarray] = []
+            for group in groups(texts.tolist(), GROUP):
+                ids, counts = vocabulary.encode(group)
+                found += np.split(ids, np.cumsum(counts)[:-1])
+            yield pd.Series(found, index=texts.index, dtype=object)
 
     return docs.withColumn("ids", encode(whole_text(text)))
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.llm.columns import whole_text
+from termrank.llm.columns import groups, whole_text
 from termrank.sources.storage import exists
 from termrank.sources.tables import fresh_path, table
 
@@ -27,7 +27,7 @@ CACHE = "content binary, tokenizer string, n_tokens bigint"
 #: Texts are encoded in groups of about this many characters.
 GROUP = 4_000_000
 #: A worker forgets the counts of parts once it holds more than this many.
-KNOWN_PARTS = 2_000_000
+KNOWN_PARTS = 1_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -93,12 +93,7 @@ def _count(path: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = counter(path)
         for batch in batches:
-            texts, n, start, size = batch["text"].tolist(), [], 0, 0
-            for end, text in enumerate(texts, 1):
-                size += len(text)
-                if size >= GROUP or end == len(texts):
-                    n += count(texts[start:end])
-                    start, size = end, 0
+            n = [k for texts in groups(batch["text"].tolist(), GROUP) for k in count(texts)]
             yield pd.DataFrame({"content": batch["content"], "n_tokens": n})
 
     return run
