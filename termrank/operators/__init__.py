@@ -1 +1 @@
-"""DataFrame operators: counting, weighting, searching, ranking, audits and sketches."""
+"""DataFrame operators: counting, weighting, searching, ranking and audits."""

@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.operators.sketches import heavy_hitters
 from termrank.plans.corpus import corpus_index, document_lengths_of
 from termrank.sources import requests as Q
 from termrank.sources.tables import table
 
-# Relative standard error of the HyperLogLog++ sketches: 0.5 % keeps a 2 % bound at four sigmas.
+# Relative standard error of the HyperLogLog++ sketch: 0.5 % keeps a 2 % bound at four sigmas.
 VOCABULARY_RSD = 0.005
-USERS_RSD = 0.005
-# Counters per partition summary; the estimate undercounts by at most 1/(k+1) of all occurrences.
-HEAVY_HITTER_COUNTERS = 4000
+# log2 of the most registers of a user sketch: a standard error of 0.4 %. Small groups are held as lists.
+USERS_LOG_REGISTERS = 16
+# Terms that the frequency sketch tracks; its counts are off by a small multiple of 1/10,000 of the total.
+TRACKED_TERMS = 20_000
 # Terms are reported from this share of all occurrences, between the must-report share (0.5 %)
 # and the must-not-report share (0.1 %), with room for the sketch's undercount.
 HEAVY_HITTER_SHARE = 0.003
@@ -51,12 +51,15 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_query_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Heavily asked query terms from one pass of per-partition Misra-Gries summaries: term, occurrences_est."""
+    """Heavily asked query terms, from one frequency sketch over all pieces: term, occurrences_est."""
     valid = Q.valid_requests(table(spark, folder, "search_requests"))
-    pieces = Q.request_pieces(valid)
-    est = heavy_hitters(pieces, "term", "multiplicity", HEAVY_HITTER_COUNTERS)
-    return est.where(F.col("weight_est") >= F.col("total") * HEAVY_HITTER_SHARE).select(
-        F.col("item").alias("term"), F.col("weight_est").alias("occurrences_est")
+    pieces = valid.select(F.explode(F.split("normal", " ")).alias("term"))
+    # No more than 1 / share terms can reach the share.
+    most = int(1 / HEAVY_HITTER_SHARE) + 1
+    top = pieces.agg(F.expr(f"approx_top_k(term, {most}, {TRACKED_TERMS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    est = top.select("total", F.explode("top").alias("t"))
+    return est.where(F.col("t.count") >= F.col("total") * HEAVY_HITTER_SHARE).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("occurrences_est")
     )
 
 
@@ -73,8 +76,8 @@ def approx_document_length_quantiles(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
-    """users_est per collection and day of submission, from HyperLogLog++ sketches."""
+    """users_est per collection and day of submission, from HyperLogLog sketches."""
     reqs = Q.distinct_requests(table(spark, folder, "search_requests"))
     return reqs.groupBy("corpus_id", F.to_date("submitted_at").alias("day")).agg(
-        F.approx_count_distinct("user_id", USERS_RSD).cast("double").alias("users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", USERS_LOG_REGISTERS)).cast("double").alias("users_est")
     )

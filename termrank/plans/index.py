@@ -9,6 +9,9 @@ with another run, so two builds to different folders both succeed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from termrank.plans.sql import with_corpus
 from termrank.sources.saved import classify_saved_lines
 from termrank.sources.sinks import write_doc_scores as write_score_lines
 from termrank.sources.sinks import write_term_scores as write_term_lines
+from termrank.sources.storage import scratch_table
 from termrank.sources.tables import fresh_path, table
 
 # The keyword query the end-to-end search runs when none is given.
@@ -68,13 +72,17 @@ def tfidf_index_job(spark: SparkSession, folder: str, out: str | None = None) ->
     Returns the index: corpus_id, term, doc_id, tfidf.
     """
     out = out or fresh_path(spark, "tfidf")
-    return _term_job(staged_index(spark, folder).index, out, "tfidf")
+    with staged_index(spark, folder) as ix:
+        return _term_job(ix.index, out, "tfidf")
 
 
-def staged_index(spark: SparkSession, folder: str) -> W.CorpusIndex:
+@contextmanager
+def staged_index(spark: SparkSession, folder: str) -> Iterator[W.CorpusIndex]:
     """The corpus index with its counts written once to the shared folder, so that the lines are
-    tokenized once for both df and the weights."""
-    return corpus_index(spark, folder).stage_counts(fresh_path(spark, "counts"))
+    tokenized once for both df and the weights. The counts are deleted after the ``with`` block, so
+    store there what is to be kept."""
+    with scratch_table(spark, "counts") as path:
+        yield corpus_index(spark, folder).stage_counts(path)
 
 
 def store_index(weights: DataFrame, docs: DataFrame, path: str) -> None:
@@ -116,8 +124,8 @@ def stored_index_build(spark: SparkSession, folder: str, out: str | None = None)
     """Build and store every collection's index; returns what reads back (corpus_id, term, doc_id,
     tfidf, df, n_docs)."""
     out = out or fresh_path(spark, "stored-index")
-    ix = staged_index(spark, folder)
-    store_index(ix.weights, ix.docs, out)
+    with staged_index(spark, folder) as ix:
+        store_index(ix.weights, ix.docs, out)
     return read_stored_index(spark, out).select(*INDEX_COLUMNS)
 
 
@@ -158,8 +166,8 @@ def ranked_search_job(
     in rank order. Returns corpus_id, position, doc_id, score.
     """
     out = out or fresh_path(spark, "ranked-search")
-    ix = staged_index(spark, folder)
-    store_index(ix.weights, ix.docs, out)
+    with staged_index(spark, folder) as ix:
+        store_index(ix.weights, ix.docs, out)
     ranked = ranked_search(read_stored_index(spark, out), spark, query, k)
     write_score_lines(ranked, f"{out}/ranked", [F.col("position")], by=("corpus_id",))
     return ranked
@@ -189,8 +197,8 @@ def read_term_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def text_index_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every collection's index as text lines and parse them back: corpus_id, term, doc_id, tfidf."""
     out = out or fresh_path(spark, "text-index")
-    index = staged_index(spark, folder).index
-    write_term_lines(index, out, "tfidf", by=("corpus_id",))
+    with staged_index(spark, folder) as ix:
+        write_term_lines(ix.index, out, "tfidf", by=("corpus_id",))
     return read_term_folder(spark, out, "tfidf").withColumnRenamed("value", "tfidf")
 
 
@@ -211,9 +219,10 @@ def index_as_of(spark: SparkSession, folder: str, cutoff: str = AS_OF, out: str
     """
     out = out or fresh_path(spark, "index-as-of")
     files = table(spark, folder, "corpus_files").where(F.col("modified_at") < F.to_timestamp(F.lit(cutoff)))
-    ix = W.CorpusIndex(files, table(spark, folder, "corpus_lines")).stage_counts(fresh_path(spark, "counts"))
     stamp = cutoff.replace(" ", "T").replace(":", "")
-    store_index(ix.weights, ix.docs, f"{out}/as_of={stamp}")
+    with scratch_table(spark, "counts") as path:
+        ix = W.CorpusIndex(files, table(spark, folder, "corpus_lines")).stage_counts(path)
+        store_index(ix.weights, ix.docs, f"{out}/as_of={stamp}")
     return read_stored_index(spark, f"{out}/as_of={stamp}").select("corpus_id", "term", "doc_id", "tfidf")
 
 

@@ -14,7 +14,11 @@ from termrank.operators.search import rank_order
 from termrank.plans.corpus import corpus_index
 from termrank.plans.sql import with_requests
 from termrank.sources import requests as Q
-from termrank.sources.tables import table
+from termrank.sources.tables import fresh_path, table
+
+
+# Up to this k a request's answer is found by a window with a limit per group.
+WINDOW_K = 100
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +49,14 @@ def score_requests(valid: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def top_k_answers(scores: DataFrame) -> DataFrame:
-    """Each request's top k scored documents (all when k is null): request_id, position, doc_id, score."""
-    ranked = positions(scores, ["request_id"], rank_order())
-    return ranked.where(F.col("k").isNull() | (F.col("position") <= F.col("k"))).select(
+    """Each request's top k scored documents (all when k is null): request_id, position, doc_id, score.
+
+    Most requests ask for a few documents: theirs are limited per task before the shuffle. Only the
+    answers to requests without a k, or with one above ``WINDOW_K``, are sorted as a whole.
+    """
+    few = top_k(scores.where(F.col("k") <= WINDOW_K), ["request_id"], rank_order(), WINDOW_K)
+    many = positions(scores.where(F.coalesce("k", F.lit(WINDOW_K + 1)) > WINDOW_K), ["request_id"], rank_order())
+    return few.unionByName(many).where(F.col("k").isNull() | (F.col("position") <= F.col("k"))).select(
         "request_id", "position", "doc_id", "score"
     )
 
@@ -98,8 +107,21 @@ WHERE k IS NULL OR position <= k
 
 
 def batch_top_k_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid request's top k documents (all when k is null): request_id, position, doc_id, score."""
-    return top_k_answers(request_scores(spark, folder))
+    """Each valid request's top k documents (all when k is null): request_id, position, doc_id, score.
+
+    Requests of one collection with the same normal query and k are answered once.
+    """
+    valid = Q.valid_requests(_requests(spark, folder))
+    same = valid.groupBy("corpus_id", "normal", "k").agg(F.min("request_id").alias("request_id"))
+    # Both kinds of answers read the index, so its counts are stored first.
+    index = asked_index(spark, folder, same).stage_counts(fresh_path(spark, "counts")).index
+    answers = top_k_answers(score_requests(same, index))
+    first = same.withColumnsRenamed({"request_id": "first", "corpus_id": "_corpus", "normal": "_normal", "k": "_k"})
+    alike = (F.col("corpus_id") == F.col("_corpus")) & (F.col("normal") == F.col("_normal")) & F.col("k").eqNullSafe(F.col("_k"))
+    askers = valid.join(first, alike).select("first", F.col("request_id").alias("asker"))
+    return answers.join(askers, F.col("request_id") == F.col("first")).select(
+        F.col("asker").alias("request_id"), "position", "doc_id", "score"
+    )
 
 
 ZERO_HIT_REQUESTS_SQL = with_requests(
@@ -252,3 +274,29 @@ def request_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
         (-F.col("b.neg")).alias("best_score"),
         F.col("b.doc_id").alias("best_doc_id"),
     )
+
+
+QUERY_TERM_COVERAGE_SQL = with_requests(
+    """
+SELECT p.corpus_id, CAST(v.submitted_at AS DATE) AS day, sum(p.multiplicity) AS pieces,
+       coalesce(sum(p.multiplicity) FILTER (WHERE d.df IS NOT NULL), 0) AS found,
+       coalesce(sum(p.multiplicity) FILTER (WHERE d.df IS NOT NULL), 0) / sum(p.multiplicity) AS coverage
+FROM pcs p JOIN vreq v USING (request_id) LEFT JOIN dfs d ON d.corpus_id = p.corpus_id AND d.term = p.term
+GROUP BY p.corpus_id, CAST(v.submitted_at AS DATE)
+""",
+    corpus=True,
+)
+
+
+def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of asked pieces that a collection's vocabulary has, per collection and day of submission:
+    corpus_id, day, pieces, found, coverage."""
+    valid = Q.valid_requests(_requests(spark, folder))
+    vocabulary = asked_index(spark, folder, valid).dfs.select("corpus_id", "term", F.lit(1).alias("known"))
+    # Pieces are counted per day first, so that a common one meets the vocabulary once a day.
+    asked = valid.select("corpus_id", F.to_date("submitted_at").alias("day"), F.explode(F.split("normal", " ")).alias("term"))
+    counts = asked.groupBy("corpus_id", "day", "term").agg(F.count(F.lit(1)).alias("n"))
+    found = F.sum(F.col("n") * F.coalesce("known", F.lit(0)))
+    return counts.join(vocabulary, ["corpus_id", "term"], "left").groupBy("corpus_id", "day").agg(
+        F.sum("n").alias("pieces"), found.alias("found"), (found / F.sum("n")).alias("coverage")
+    )

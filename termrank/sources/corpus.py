@@ -75,6 +75,16 @@ def list_documents(spark: SparkSession, path: str) -> list[tuple[str, str, int]]
     return found
 
 
+def folder_lines(spark: SparkSession, files: list[tuple[str, str, int]]) -> DataFrame:
+    """doc_id and line of the given files (see :func:`list_documents`); files without lines have no row."""
+    if not files:
+        return spark.createDataFrame([], "doc_id string, line string")
+    # A path is a pattern to the reader; these characters would not stand for themselves.
+    raw = spark.read.text([re.sub(r"([\\\[\]{}*?])", r"\\\1", uri) for uri, _, _ in files])
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return raw.select(decoded.alias("doc_id"), F.col("value").alias("line"))
+
+
 def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files (plain or compressed) into lines named by file base name.
 
@@ -86,12 +96,7 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     files = list_documents(spark, path)
     names = spark.createDataFrame([(name,) for _, name, _ in files], "doc_id string")
-    if not files:
-        return names.select("doc_id", F.lit(None).cast("string").alias("line"))
-    # A path is a pattern to the reader; these characters would not stand for themselves.
-    raw = spark.read.text([re.sub(r"([\\\[\]{}*?])", r"\\\1", uri) for uri, _, _ in files])
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = raw.select(decoded.alias("doc_id"), F.col("value").alias("line"))
+    lines = folder_lines(spark, files)
     empty = names.join(lines.select("doc_id").distinct(), "doc_id", "left_anti").select(
         "doc_id", F.lit(None).cast("string").alias("line")
     )

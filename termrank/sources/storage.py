@@ -2,15 +2,19 @@
 
 A rerun first looks for an attempt whose every table carries Spark's ``_SUCCESS`` marker and reuses
 it; otherwise it writes a new attempt. Partial attempts are left as they are and never read, so no
-job deletes a folder another run made.
+job deletes a folder another run made. Scratch tables are deleted by the block that made them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from termrank.sources.tables import fresh_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,6 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@contextmanager
+def scratch_table(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder for a table that is needed only inside the ``with`` block."""
+    path = fresh_path(spark, label)
+    try:
+        yield path
+    finally:
+        _, p, fs = _fs(spark, path)
+        fs.delete(p, True)
+
+
 def committed_attempt(spark: SparkSession, path: str, tables: tuple[str, ...]) -> str | None:
     """The first attempt below ``path`` whose ``tables`` were all committed, or None."""
     jvm, p, fs = _fs(spark, path)

@@ -16,6 +16,7 @@ CASES = [
     ("user_request_stats", P.user_request_stats, P.USER_REQUEST_STATS_SQL),
     ("top_queries", P.top_queries, P.TOP_QUERIES_SQL),
     ("request_hit_counts", P.request_hit_counts, P.REQUEST_HIT_COUNTS_SQL),
+    ("query_term_coverage", P.query_term_coverage, P.QUERY_TERM_COVERAGE_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from termrank.operators import search as S
 from termrank.operators.ranking import positions
 from termrank.plans.corpus import corpus_index
 from termrank.plans.index import read_stored_index, store_index
+from termrank.plans.requests import top_k_answers
 from tests.conftest import data_dir
 
 
@@ -52,3 +53,15 @@ def test_full_ranking_has_no_single_partition_exchange(spark):
         assert [r.position for r in group] == list(range(1, len(group) + 1))
         keys = [(-r.score, r.doc_id) for r in group]
         assert keys == sorted(keys)
+
+
+def test_answers_with_k_are_limited_before_the_shuffle(spark):
+    scores = spark.range(0, 5000).select(
+        (F.col("id") % 4).alias("request_id"), F.when(F.col("id") % 4 > 0, (F.col("id") % 4) * 100 - 95).cast("int").alias("k"),
+        F.col("id").cast("string").alias("doc_id"), (F.col("id") % 97).cast("double").alias("score"),
+    )
+    answers = top_k_answers(scores)
+    assert "WindowGroupLimit" in plan_of(answers)
+    sizes = {r.request_id: (r.n, r.last) for r in answers.groupBy("request_id").agg(
+        F.count("*").alias("n"), F.max("position").alias("last")).collect()}
+    assert sizes == {0: (1250, 1250), 1: (5, 5), 2: (105, 105), 3: (205, 205)}
