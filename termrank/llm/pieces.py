@@ -27,7 +27,7 @@ SPACE = "▁"
 #: A worker forgets encoded parts once it holds more than this many.
 KNOWN_PARTS = 250_000
 #: Texts are encoded in groups of about this many characters.
-GROUP = 3_000_000
+GROUP = 1_000_000
 
 
 def piece_file(name: str = "piece_bpe_32k.model") -> str:
@@ -44,9 +44,6 @@ class Pieces:
         self.size = model.get_piece_size()
         self.names = [model.id_to_piece(i) for i in range(self.size)]
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(self.size) if model.is_byte(i)}
-        self.raw = [name.encode() for name in self.names]
-        for byte, i in self.bytes.items():
-            self.raw[i] = bytes([byte])
         plain = [i for i in range(self.size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         ids = {self.names[i]: i for i in plain}
         # Rank 0 is that of characters, which no merge forms; better scores merge earlier.
@@ -222,28 +219,44 @@ class Pieces:
         owner = np.searchsorted(begin, start[inside], side="right") - 1
         return flat, np.bincount(owner, n, len(texts)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that has these ids."""
-        raw = b"".join(map(self.raw.__getitem__, ids))
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
 
 @lru_cache(maxsize=2)
 def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """What each piece stands for. Decoding needs no more, which keeps its workers small."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.encode() for i, name in enumerate(names)]
+
+
+def decoded(ids: list[int], names: list[bytes]) -> str:
+    """The text that has these ids."""
+    return b"".join(map(names.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+
+
+def encoded(batches: Iterator[pd.Series], path: str) -> Iterator[tuple[pd.Series, list[np.ndarray]]]:
+    """Each batch of texts and its texts' ids."""
+    vocabulary = pieces(path)
+    for texts in batches:
+        found: list[np.ndarray] = []
+        for group in groups(texts.tolist(), GROUP):
+            ids, counts = vocabulary.encode(group)
+            found += np.split(ids, np.cumsum(counts)[:-1])
+        yield texts, found
+
+
 def with_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the text's piece ids; null counts as empty and has none."""
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = pieces(path)
-        for texts in batches:
-            found: list[np.ndarray] = []
-            for group in groups(texts.tolist(), GROUP):
-                ids, counts = vocabulary.encode(group)
-                found += np.split(ids, np.cumsum(counts)[:-1])
+        for texts, found in encoded(batches, path):
             yield pd.Series(found, index=texts.index, dtype=object)
 
     return docs.withColumn("ids", encode(whole_text(text)))
@@ -254,17 +267,31 @@ def with_decoded(docs: DataFrame, path: str, ids: str = "ids", name: str = "deco
 
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
-        vocabulary = pieces(path)
-        return values.map(lambda x: None if x is None else vocabulary.decode(x))
+        names = piece_bytes(path)
+        return values.map(lambda x: None if x is None else decoded(x, names))
 
     return docs.withColumn(name, decode(F.col(ids)))
 
 
+def with_checked_pieces(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``ids`` and ``restored``, whether the ids decode to the same text.
+
+    One worker does both, so the ids are not sent to a second one.
+    """
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def check(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        names = piece_bytes(path)
+        for texts, found in encoded(batches, path):
+            yield pd.DataFrame({"ids": found, "restored": [decoded(ids.tolist(), names) == text for ids, text in zip(found, texts)]})
+
+    return docs.withColumn("_pieces", check(whole_text())).select(*docs.columns, "_pieces.ids", "_pieces.restored")
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every whole text of ``documents``, and whether they decode to the same text."""
-    docs = with_pieces(table(spark, folder, "documents").select("doc_id", "text"), piece_file())
-    return with_decoded(docs, piece_file()).select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), (F.col("decoded") == whole_text()).alias("restored"))
+    docs = with_checked_pieces(table(spark, folder, "documents").select("doc_id", "text"), piece_file())
+    return docs.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), "restored")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

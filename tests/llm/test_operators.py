@@ -161,6 +161,8 @@ class TestTokenizers:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         found = pieces.with_decoded(pieces.with_pieces(docs, path), path).collect()
         assert all(r.ids == model.encode(r.text or "") and r.decoded == (r.text or "") for r in found)
+        checked = pieces.with_checked_pieces(docs, path).collect()
+        assert all(r.restored and r.ids == model.encode(r.text or "") for r in checked)
         ids, counts = pieces.pieces(path).encode(self.ODD)
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == model.encode([t for t in self.ODD])
         assert pieces.with_pieces(none, path).count() == 0
