@@ -34,6 +34,19 @@ def piece_file(name: str = "piece_bpe_32k.model") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def first_at_least(values: np.ndarray, low: np.ndarray, high: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """For each sought number, the first place of its range low..high, where ``values`` rise, that is not below it."""
+    low, high = low.copy(), high.copy()
+    todo = np.flatnonzero(low < high)
+    while len(todo):
+        middle = (low[todo] + high[todo]) // 2
+        below = values[middle] < sought[todo]
+        low[todo[below]] = middle[below] + 1
+        high[todo[~below]] = middle[~below]
+        todo = todo[low[todo] < high[todo]]
+    return low
+
+
 class Pieces:
     """A byte-pair vocabulary, with what is needed to tell which pieces can be neighbours."""
 
@@ -68,8 +81,11 @@ class Pieces:
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.int64(1 << 62))
         self.merged = np.append(self.rank[np.array(list(merges.values()))][order], 0)
-        self.usable = sorted(whole, key=lambda i: self.names[i])
-        self.longest = max(len(self.names[i]) for i in whole)
+        self.usable = np.array(whole)
+        self.length = np.array([len(name) for name in self.names])
+        self.longest = int(self.length[self.usable].max())
+        #: The code points of the usable pieces, a row each, filled up with zeros.
+        self.spelling = np.array([[ord(c) for c in self.names[i].ljust(self.longest, "\0")] for i in whole], np.int32)
         # Two characters that are neighbours in no piece are never merged: texts are cut between them.
         letters = sorted({c for p in ids if len(p) > 1 for c in p})
         self.letter = np.zeros(0x110000, np.int32)
@@ -101,41 +117,41 @@ class Pieces:
         return good
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(start, piece) of every occurrence of every piece in ``text``, an array of code points."""
+        """(start, piece) of every occurrence of every piece in ``text``, an array of code points.
+
+        Suffixes and pieces are compared as numbers that hold several characters each. All pieces are
+        searched for at once, one such number after the other.
+        """
         letters, codes = np.unique(text, return_inverse=True)
         width = int(len(letters) + 1).bit_length()
         per, n = 62 // width, len(text)
+        code = np.zeros(0x110000, np.int64)
+        code[letters] = np.arange(1, len(letters) + 1)
+        spelled = np.where(self.spelling > 0, code[self.spelling], -1)
+        present = np.flatnonzero((spelled != 0).all(axis=1))
+        piece, spelled = self.usable[present], np.maximum(spelled[present], 0)
+        length = self.length[piece]
         padded = np.append(codes + 1, np.zeros(self.longest + per, np.int64))
-        words = []
+        words, sought = [], []
         for first in range(0, self.longest, per):
-            word = np.zeros(n, np.int64)
+            word, part = np.zeros(n, np.int64), np.zeros(len(piece), np.int64)
             for k in range(first, first + per):
                 word = (word << width) | padded[k : k + n]
+                part = (part << width) | (spelled[:, k] if k < self.longest else 0)
             words.append(word)
+            sought.append(part)
         suffixes = np.lexsort(words[::-1])
-        words = [w[suffixes] for w in words]
-        code = {chr(c): i + 1 for i, c in enumerate(letters.tolist())}
-        starts, found = [], []
-        for piece in self.usable:
-            name = self.names[piece]
-            if not all(c in code for c in name):
-                continue
-            low, high = 0, n
-            for first, word in zip(range(0, len(name), per), words):
-                part = name[first : first + per]
-                value = 0
-                for c in part:
-                    value = (value << width) | code[c]
-                rest = width * (per - len(part))
-                low, high = low + np.searchsorted(word[low:high], [value << rest, (value + 1) << rest])
-                if low >= high:
-                    break
-            if low < high:
-                starts.append(suffixes[low:high])
-                found.append(np.full(high - low, piece))
-        if not starts:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return np.concatenate(starts), np.concatenate(found)
+        low, high = np.zeros(len(piece), np.int64), np.full(len(piece), n)
+        for first, word, part in zip(range(0, self.longest, per), words, sought):
+            reached = np.flatnonzero((length > first) & (low < high))
+            free = np.int64(1) << (width * np.maximum(first + per - length[reached], 0))
+            word, part = word[suffixes], part[reached]
+            start = first_at_least(word, low[reached], high[reached], part)
+            high[reached] = first_at_least(word, start, high[reached], part + free)
+            low[reached] = start
+        count = high - low
+        total = np.cumsum(count)
+        return suffixes[np.repeat(high - total, count) + np.arange(count.sum())], np.repeat(piece, count)
 
     def encode_parts(self, parts: list[str]) -> list[np.ndarray]:
         """The pieces of each part."""
@@ -144,7 +160,7 @@ class Pieces:
         begin = np.cumsum(lengths + 1) - lengths - 1
         offset = np.arange(len(text)) - np.repeat(begin, lengths + 1)
         start, piece = self.edges(text)
-        size = np.array([len(p) for p in self.names])[piece]
+        size = self.length[piece]
         # A character without a piece of its own is an edge too; it merges with nothing.
         single = np.zeros(len(text), bool)
         single[start[size == 1]] = True
@@ -240,15 +256,13 @@ def decoded(ids: list[int], names: list[bytes]) -> str:
     return b"".join(map(names.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
-def encoded(batches: Iterator[pd.Series], path: str) -> Iterator[tuple[pd.Series, list[np.ndarray]]]:
-    """Each batch of texts and its texts' ids."""
+def encoded(batches: Iterator[pd.Series], path: str) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """The texts in groups of bounded size, each with its texts' ids."""
     vocabulary = pieces(path)
     for texts in batches:
-        found: list[np.ndarray] = []
         for group in groups(texts.tolist(), GROUP):
             ids, counts = vocabulary.encode(group)
-            found += np.split(ids, np.cumsum(counts)[:-1])
-        yield texts, found
+            yield group, np.split(ids, np.cumsum(counts)[:-1])
 
 
 def with_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -256,8 +270,8 @@ def with_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts, found in encoded(batches, path):
-            yield pd.Series(found, index=texts.index, dtype=object)
+        for _, found in encoded(batches, path):
+            yield pd.Series(found, dtype=object)
 
     return docs.withColumn("ids", encode(whole_text(text)))
 
