@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.llm.columns import whole_text
+from termrank.llm.columns import groups, whole_text
 from termrank.sources.tables import table
 
 #: Sample size per language: this many documents, and at most this many characters of each and in all.
@@ -25,6 +25,8 @@ SAMPLE_DOCS, SAMPLE_PART, SAMPLE_CHARS = 60, 1_000, 30_000
 #: The most frequent characters of the samples have symbols of their own; all others share symbol 0.
 SYMBOLS = 64
 PIECE = 1024
+#: Texts are parsed in groups of about this many characters.
+GROUP = 4_000_000
 UNDETERMINED = "und"
 
 
@@ -156,9 +158,10 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text")
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        values = texts.tolist()
-        best, score = parser(shared).predict(values) if shared else ([UNDETERMINED] * len(values), 0.0)
-        return pd.DataFrame({"lang_pred": best, "score": score}, index=texts.index)
+        if not shared:
+            return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
+        best, score = zip(*(parser(shared).predict(group) for group in groups(texts.tolist(), GROUP))) if len(texts) else ([], [[]])
+        return pd.DataFrame({"lang_pred": sum(best, []), "score": np.concatenate(score)}, index=texts.index)
 
     return docs.withColumn("_found", predicted(whole_text(text))).select(*docs.columns, "_found.lang_pred", "_found.score")
 
