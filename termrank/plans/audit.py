@@ -6,9 +6,10 @@ Every function takes ``(spark, folder)`` where ``folder`` holds ``corpora``, ``c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termrank.operators.weights import tokenize
 from termrank.plans.sql import with_corpus
 from termrank.sources import listing as L
 from termrank.sources.corpus import read_corpus, unique_lines
@@ -206,3 +207,52 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
     return per_path.where(F.col("versions") > 1).select(
         "corpus_id", "path", "versions", "first_modified", "last_modified", F.col("cur.file_id").alias("current_file_id")
     )
+
+
+DOCUMENT_CHANGES_SQL = with_corpus("""
+, pairs AS (SELECT * FROM (
+  SELECT corpus_id, file_id, lead(file_id) OVER w AS new_file_id, lead(file_name) OVER w AS doc_id FROM v
+  WHERE NOT contains(path, '/') AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+  WINDOW w AS (PARTITION BY corpus_id, path ORDER BY modified_at, file_id)) WHERE new_file_id IS NOT NULL),
+sides AS (
+  SELECT p.file_id, c.term, c.n AS old_n, 0 AS new_n FROM pairs p JOIN cnt c ON c.doc_id = p.file_id
+  UNION ALL
+  SELECT p.file_id, c.term, 0, c.n FROM pairs p JOIN cnt c ON c.doc_id = p.new_file_id),
+diff AS (SELECT file_id, term, sum(old_n) AS old_n, sum(new_n) AS new_n FROM sides GROUP BY file_id, term)
+SELECT p.file_id, p.new_file_id, p.corpus_id, p.doc_id,
+       coalesce(list(d.term ORDER BY d.term COLLATE "C") FILTER (WHERE old_n = 0), []) AS gained,
+       coalesce(list(d.term ORDER BY d.term COLLATE "C") FILTER (WHERE new_n = 0), []) AS lost,
+       coalesce(sum(new_n - old_n), 0) AS length_change
+FROM pairs p LEFT JOIN diff d USING (file_id) GROUP BY p.file_id, p.new_file_id, p.corpus_id, p.doc_id
+""").replace("file_name AS doc_id, file_id,", "file_id AS doc_id, file_id,").replace("WHERE rn = 1", "WHERE rn > 0")
+
+
+def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per replaced version, what the next version of its path changed: file_id, new_file_id, corpus_id, doc_id,
+    gained and lost (sorted terms), length_change (in term occurrences).
+
+    Only replaced versions and their successors are tokenized.
+    """
+    by_age = Window.partitionBy("corpus_id", "path").orderBy("modified_at", "file_id")
+    following = F.lead(F.struct("file_id", "file_name")).over(by_age)
+    pairs = _visible_versions(spark, folder).withColumn("next", following).where("next is not null").select(
+        "file_id", F.col("next.file_id").alias("new_file_id"), "corpus_id", F.col("next.file_name").alias("doc_id")
+    )
+    old = pairs.select("file_id", F.col("file_id").alias("version"), F.lit(False).alias("is_new"))
+    sides = old.unionByName(pairs.select("file_id", F.col("new_file_id").alias("version"), F.lit(True).alias("is_new")))
+    lines = unique_lines(
+        table(spark, folder, "corpus_lines").join(sides.select(F.col("version").alias("file_id")), "file_id", "left_semi")
+    )
+    counts = tokenize(lines, ("file_id",)).groupBy(F.col("file_id").alias("version"), "term").agg(F.count(F.lit(1)).alias("n"))
+    n_old, n_new = (F.sum(F.when(F.col("is_new") == new, F.col("n")).otherwise(0)) for new in (False, True))
+    terms = sides.join(counts, "version").groupBy("file_id", "term").agg(n_old.alias("old_n"), n_new.alias("new_n"))
+    changes = terms.groupBy("file_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("old_n") == 0, F.col("term")))).alias("gained"),
+        F.sort_array(F.collect_list(F.when(F.col("new_n") == 0, F.col("term")))).alias("lost"),
+        F.sum(F.col("new_n") - F.col("old_n")).alias("length_change"),
+    )
+    none = F.array().cast("array<string>")
+    return pairs.join(changes, "file_id", "left").select(
+        "file_id", "new_file_id", "corpus_id", "doc_id", F.coalesce("gained", none).alias("gained"),
+        F.coalesce("lost", none).alias("lost"), F.coalesce("length_change", F.lit(0)).cast("bigint").alias("length_change"),
+    )

@@ -92,6 +92,14 @@ def batch_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     return request_scores(spark, folder).select("request_id", "corpus_id", "doc_id", "score")
 
 
+def equal_requests(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One request for each collection, normal query and k, and (first, asker): which one stands for each request."""
+    same = valid.groupBy("corpus_id", "normal", "k").agg(F.min("request_id").alias("request_id"))
+    first = same.withColumnsRenamed({"request_id": "first", "corpus_id": "_corpus", "normal": "_normal", "k": "_k"})
+    alike = (F.col("corpus_id") == F.col("_corpus")) & (F.col("normal") == F.col("_normal")) & F.col("k").eqNullSafe(F.col("_k"))
+    return same, valid.join(first, alike).select("first", F.col("request_id").alias("asker"))
+
+
 BATCH_TOP_K_REQUESTS_SQL = with_requests(
     """
 SELECT request_id, position, doc_id, score FROM (
@@ -111,14 +119,10 @@ def batch_top_k_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     Requests of one collection with the same normal query and k are answered once.
     """
-    valid = Q.valid_requests(_requests(spark, folder))
-    same = valid.groupBy("corpus_id", "normal", "k").agg(F.min("request_id").alias("request_id"))
+    same, askers = equal_requests(Q.valid_requests(_requests(spark, folder)))
     # Both kinds of answers read the index, so its counts are stored first.
     index = asked_index(spark, folder, same).stage_counts(fresh_path(spark, "counts")).index
     answers = top_k_answers(score_requests(same, index))
-    first = same.withColumnsRenamed({"request_id": "first", "corpus_id": "_corpus", "normal": "_normal", "k": "_k"})
-    alike = (F.col("corpus_id") == F.col("_corpus")) & (F.col("normal") == F.col("_normal")) & F.col("k").eqNullSafe(F.col("_k"))
-    askers = valid.join(first, alike).select("first", F.col("request_id").alias("asker"))
     return answers.join(askers, F.col("request_id") == F.col("first")).select(
         F.col("asker").alias("request_id"), "position", "doc_id", "score"
     )

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from termrank.plans import answers as N
 from termrank.plans import audit as A
 from termrank.plans import corpus as C
 from termrank.plans import index as I
@@ -25,6 +26,11 @@ CASES = [
     ("line_quality_audit", A.line_quality_audit, A.LINE_QUALITY_AUDIT_SQL),
     ("corpus_growth_daily", A.corpus_growth_daily, A.CORPUS_GROWTH_DAILY_SQL),
     ("version_history", A.version_history, A.VERSION_HISTORY_SQL),
+    ("document_changes", A.document_changes, A.DOCUMENT_CHANGES_SQL),
+    ("search_snippets", N.search_snippets, N.SEARCH_SNIPPETS_SQL),
+    ("related_documents", N.related_documents, N.RELATED_DOCUMENTS_SQL),
+    ("document_reach", N.document_reach, N.DOCUMENT_REACH_SQL),
+    ("search_answer_changes", N.search_answer_changes, N.SEARCH_ANSWER_CHANGES_SQL),
 ]
 
 
