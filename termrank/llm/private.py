@@ -5,30 +5,37 @@ that keeps appearing beside one phone number tells whose it is. How much a word
 from the corpus: the mutual information of word and entity, as a share of the entity's information.
 A word that reveals nearly everything is removed, one that reveals much is replaced by its kind.
 
-Only the words around an entity are gathered, and equal passages count once, so that the words of a
+A word is counted over whole texts, however far it stands from the entity, and a telling word is taken out
+of every text that holds it. Copies count once, near copies of longer texts too, so that the words of a
 much-copied text don't look telling.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.llm.columns import staged, whole_text
+from termrank.llm.near import near_classes
 from termrank.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Characters on either side of an entity whose words may disclose it.
-REACH = 60
 #: Share of an entity's information from which a word is replaced by its kind, or removed.
 REPLACE_AT, REMOVE_AT = 0.8, 0.95
-#: A word must stand beside an entity in this many different passages.
-LEAST_PASSAGES = 2
+#: A word must share this many different texts with an entity.
+LEAST_TEXTS = 2
+#: Near copies count once from this many characters; shorter notes are alike without being copies.
+COPY_CHARS = 300
+#: Bits of the table that tells which words are worth looking up, and of each of its parts.
+SLOTS, PART = 1 << 27, 1 << 15
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -73,47 +80,78 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds each text's entities and the terms beside them."""
+def _named(text: str, spans: list[tuple[int, int, int]]) -> list[int]:
+    """One hash for each different entity of ``text``, the same however it is written."""
+    return sorted({_hash(f"{k}:{text[s:e].lower() if k < 2 else _DIGITS.sub('', text[s:e])}") for s, k, e in spans})
+
+
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words of ``text`` that are not part of an entity."""
+    at, covered = 0, 0
+    for m in _TERM.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if m.start() >= covered:
+            yield m
+
+
+def _with_entities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts that hold entities, with these and all their other words."""
     for batch in batches:
-        spans, terms = [], []
+        rows = []
         for text in batch["text"]:
-            base = entities(text)
-            near = []
-            for start, kind, end in base:
-                entity = _hash(f"{kind}:{text[start:end].lower() if kind < 2 else _DIGITS.sub('', text[start:end])}")
-                low, high = max(0, start - REACH), min(len(text), end + REACH)
-                passage = _hash(text[low:high])
-                for m in _TERM.finditer(text, low, high):
-                    a, b = m.span()
-                    whole = (a > low or a == 0) and (b < high or b == len(text))
-                    if whole and not any(a < e and s < b for s, _, e in base):
-                        near.append({"entity": entity, "passage": passage, "term": m.group().lower(), "start": a, "end": b})
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in base])
-            terms.append(near)
-        yield batch.assign(spans=spans, terms=terms)
+            if spans := entities(text):
+                rows.append((_hash(text), text, _named(text, spans), sorted({m.group().lower() for m in _terms(text, spans)})))
+        yield pd.DataFrame(rows, columns=["id", "text", "entities", "terms"])
 
 
 SPAN = "struct<start: int, kind: int, end: int>"
-TERM = "struct<entity: bigint, passage: bigint, term: string, start: int, end: int>"
+TERM = "struct<term: string, start: int, end: int>"
 
 
-def telling_terms(near: DataFrame, docs: DataFrame, n_docs: int) -> DataFrame:
-    """(entity, term, share) of the terms that disclose at least ``REPLACE_AT`` of an entity.
+def _share(n_both, n_entity, n_term, n_texts):
+    """The mutual information of word and entity, as a share of the entity's information."""
+    n = F.greatest(n_texts, F.lit(2)).cast("double")
+    information = F.log2(n / F.least(n_entity, n / 2))
+    return F.log2(n_both * n / (n_entity * F.greatest(n_term, n_both))) / information
 
-    ``near`` holds (entity, passage, term); how common a term is comes from all texts of ``docs``.
+
+def suspects(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(n_entity, term, n_both) of the words that may disclose an entity, and (id, copy_of) of near copies.
+
+    Entities that stand in the same texts are counted together. A word that is too common already among
+    the texts with entities is left out, since counting all texts can only lower its share.
     """
-    of_entity = near.select("entity", "passage").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    pairs = staged(
-        near.select("entity", "term", "passage").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= LEAST_PASSAGES).join(of_entity, "entity"), "entity-terms",
-    )
-    asked = staged(pairs.select("term").distinct(), "terms")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}\p{N}]+"))).alias("term"))
-    common = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(asked, "term", "left_semi")
-    information = F.log2(F.lit(float(max(n_docs, 2))) / F.least("n_entity", F.lit(max(n_docs, 2) / 2.0)))
-    shared = F.log2(F.col("n_both") * float(max(n_docs, 2)) / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    return pairs.join(common, "term").select("entity", "term", (shared / information).alias("share")).where(F.col("share") >= REPLACE_AT)
+    found = docs.select(whole_text().alias("text")).mapInPandas(_with_entities, "id bigint, text string, entities array<bigint>, terms array<string>")
+    texts = staged(found.dropDuplicates(["id"]), "entity-texts")
+    owned = texts.select("id", F.explode("entities").alias("entity"))
+    often = owned.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS).select("entity")
+    owned = staged(owned.join(often, "entity"), "recurring-entities")
+    shared = texts.join(owned.select("id").distinct(), "id", "left_semi")
+    classes = near_classes(shared.where(F.length("text") >= COPY_CHARS).select(F.col("id").alias("doc_id"), "text"))
+    copies = staged(classes.select(F.col("doc_id").alias("id"), F.col("class_id").alias("copy_of")), "copies")
+    once = F.coalesce("copy_of", "id").alias("once")
+    holders = owned.join(copies, "id", "left").select("id", "entity", once)
+    sizes = holders.select("entity", "once").distinct().groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_entity"), F.sum(F.xxhash64("once").cast("decimal(20, 0)")).alias("group"))
+    groups = holders.join(sizes.where(F.col("n_entity") >= LEAST_TEXTS), "entity").select("id", "once", "group", "n_entity").distinct()
+    words = texts.select("id", F.explode("terms").alias("term"))
+    both = words.join(groups, "id").select("group", "n_entity", "term", "once").distinct().groupBy("group", "n_entity", "term").agg(
+        F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
+    least = words.join(copies, "id", "left").select("term", once).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_least"))
+    share = _share(F.col("n_both"), F.col("n_entity"), F.col("n_least"), F.lit(docs.count()))
+    return staged(both.join(least, "term").where(share >= REPLACE_AT).select("n_entity", "term", "n_both").distinct(), "suspects"), copies
+
+
+def _slots(terms: DataFrame) -> bytes:
+    """A bit for each hash of a word in ``terms``; its size does not depend on their number."""
+    slot = F.crc32(F.encode("term", "UTF-8")) % SLOTS + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((SLOTS // PART, PART // 8), np.uint8)
+    for part, bits in parts.collect():
+        table[part - 1] = np.frombuffer(bits, np.uint8)
+    return table.tobytes()
 
 
 def find_private(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -121,14 +159,38 @@ def find_private(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     Null texts are empty. Every row stands for itself, repeated or not.
     """
+    pairs, copies = suspects(docs)
+    slots = docs.sparkSession.sparkContext.broadcast(_slots(pairs))
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = slots.value
+
+        @lru_cache(1 << 17)
+        def suspect(word: str) -> bool:
+            slot = zlib.crc32(word.lower().encode()) % SLOTS
+            return bool(table[slot >> 3] >> (slot & 7) & 1)
+
+        for batch in batches:
+            spans, terms = [], []
+            for text in batch["text"]:
+                base = entities(text)
+                asked = set(filter(suspect, set(_TERM.findall(text))))
+                places = [m for m in _terms(text, base) if m.group() in asked] if asked else []
+                spans.append([{"start": s, "kind": k, "end": e} for s, k, e in base])
+                terms.append([{"term": m.group().lower(), "start": m.start(), "end": m.end()} for m in places])
+            yield pd.DataFrame({"kept": batch["kept"], "id": batch["text"].map(_hash), "spans": spans, "terms": terms})
+
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     packed = rows.select(F.to_json("kept", {"ignoreNullFields": "false"}).alias("kept"), "text")
-    found = packed.mapInPandas(_scan, f"kept string, text string, spans array<{SPAN}>, terms array<{TERM}>").drop("text")
-    found = staged(found.select(F.monotonically_increasing_id().alias("row"), F.from_json("kept", rows.schema["kept"].dataType).alias("kept"), "spans", "terms"), "entities")
-    near = found.select("row", F.explode("terms").alias("t")).select("row", "t.*")
-    telling = staged(telling_terms(near, docs, found.count()), "telling-terms")
-    hits = near.join(telling, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-    by_row = hits.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end", "share")).alias("telling"))
+    found = packed.mapInPandas(scan, f"kept string, id bigint, spans array<{SPAN}>, terms array<{TERM}>")
+    found = staged(found.select(F.monotonically_increasing_id().alias("row"), "id", F.from_json("kept", rows.schema["kept"].dataType).alias("kept"), "spans", "terms"), "entities")
+    places = found.select("row", "id", F.explode("terms").alias("t")).select("row", "id", "t.*")
+    common = places.select("row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_texts = found.count()
+    share = _share(F.col("n_both"), F.col("n_entity"), F.col("n_term"), F.lit(n_texts)).alias("share")
+    telling = staged(pairs.join(common, "term").select("term", share).where(F.col("share") >= REPLACE_AT)
+                     .groupBy("term").agg(F.max("share").alias("share")), "telling-terms")
+    by_row = places.join(telling, "term").groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end", "share")).alias("telling"))
     return found.join(by_row, "row", "left").select("kept.*", "spans", F.coalesce("telling", F.array().cast(
         "array<struct<start: int, kind: int, end: int, share: double>>")).alias("telling"))
 

@@ -216,6 +216,16 @@ def test_words_that_disclose_an_entity_are_taken_out(spark, docs, none):
     assert private.sanitised(none).count() == 0
 
 
+def test_telling_words_are_found_in_whole_texts(spark):
+    # Invented names and numbers. "Zelda" opens letters that end with a number.
+    filler = lambda k: " ".join(f"w{(k * 31 + j * 7) % 400}x" for j in range(60))
+    letters = [f"Dear Zelda, {filler(k)} ring +1 (743) 555-3824" for k in range(3)]
+    rows = [*letters, f"{filler(9)} Zelda was here", *(filler(20 + k) for k in range(300))]
+    d = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in private.sanitised(d).collect()}
+    assert not any("Zelda" in text for text in found.values()) and "was here" in found[3]
+
+
 def test_disguised_words_are_restored_and_scored(spark, scratch):
     # Invented insults in invented text.
     rng = np.random.default_rng(5)
