@@ -185,8 +185,9 @@ def find_private(docs: DataFrame, keep: list[str]) -> DataFrame:
     found = packed.mapInPandas(scan, f"kept string, id bigint, spans array<{SPAN}>, terms array<{TERM}>")
     found = staged(found.select(F.monotonically_increasing_id().alias("row"), "id", F.from_json("kept", rows.schema["kept"].dataType).alias("kept"), "spans", "terms"), "entities")
     places = found.select("row", "id", F.explode("terms").alias("t")).select("row", "id", "t.*")
-    common = places.select("row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_texts = found.count()
+    once = places.select("id", "term").distinct().join(copies, "id", "left").select("term", F.coalesce("copy_of", "id").alias("once")).distinct()
+    common = once.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_texts = found.select("id").distinct().count()
     share = _share(F.col("n_both"), F.col("n_entity"), F.col("n_term"), F.lit(n_texts)).alias("share")
     telling = staged(pairs.join(common, "term").select("term", share).where(F.col("share") >= REPLACE_AT)
                      .groupBy("term").agg(F.max("share").alias("share")), "telling-terms")

@@ -226,6 +226,20 @@ def test_telling_words_are_found_in_whole_texts(spark):
     assert not any("Zelda" in text for text in found.values()) and "was here" in found[3]
 
 
+def test_copies_of_a_text_count_once_for_telling_words(spark):
+    # Invented names and numbers; one letter has many copies.
+    filler = lambda k: " ".join(f"w{(k * 31 + j * 7) % 400}x" for j in range(60))
+    letters = [f"Dear Zelda, {filler(k)} ring +1 (743) 555-3824" for k in range(3)]
+    rows = [*letters, *[letters[0]] * 100, *(filler(20 + k) for k in range(300))]
+    d = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    assert not any("Zelda" in r.text for r in private.sanitised(d).collect())
+    # A longer text and its edited copy are one piece of evidence, so its own words stay.
+    story = " ".join(f"tale{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(90))
+    rows = [f"{story} ring +1 (743) 555-3824 {end}" for end in ("now", "later")] + [filler(k) for k in range(100)]
+    d = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    assert story in {r.doc_id: r.text for r in private.sanitised(d).collect()}[0]
+
+
 def test_disguised_words_are_restored_and_scored(spark, scratch):
     # Invented insults in invented text.
     rng = np.random.default_rng(5)
