@@ -195,6 +195,41 @@ def test_near_copies_share_a_class(spark, docs, none):
     assert near.near_classes(none).count() == 0
 
 
+def edited(rng, words, share):
+    """``words`` with this share of them, evenly spread, replaced by new ones."""
+    new = list(words)
+    for at in rng.choice(len(new), int(share * len(new)), replace=False):
+        new[at] = f"new{rng.integers(1 << 40)}"
+    return new
+
+
+def pairs_found(spark, texts):
+    """How many of the texts at 2k and 2k + 1 share a class."""
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near.near_classes(rows).collect()}
+    return sum(found[i] == found[i + 1] for i in range(0, len(texts), 2))
+
+
+def test_copies_that_share_a_passage_with_unlike_texts_are_found(spark):
+    rng = np.random.default_rng(4)
+    draw = lambda n: [f"w{x}" for x in rng.integers(1 << 40, size=n)]
+    passage, texts = draw(210), []
+    for _ in range(40):
+        own = draw(90)
+        texts += passage + own, passage + edited(rng, own, 0.25)
+    texts += [passage + draw(90) for _ in range(200)]
+    assert pairs_found(spark, texts) >= 38
+
+
+def test_copies_with_a_fifth_of_the_words_edited_are_found(spark):
+    rng = np.random.default_rng(6)
+    texts = []
+    for _ in range(100):
+        own = [f"w{x}" for x in rng.integers(1 << 40, size=200)]
+        texts += own, edited(rng, own, 0.2)
+    assert pairs_found(spark, texts) >= 90
+
+
 def test_personal_data_follows_the_patterns():
     # All addresses and numbers here are invented.
     text = "a@b.c_d@e.fg 1.2.3.4.5 300.1.1.1, 4111 1111 1111 1111 +1 (743) 555-3824, x@y 0001.2.3.004"
