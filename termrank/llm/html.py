@@ -35,6 +35,8 @@ ASIDE_NAMES = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Of these, the ones that some sites wrap around the whole page.
+WRAPPERS = frozenset(["form"])
 #: Elements that may hold an article as a whole.
 REGIONS = frozenset("article main section div td body".split())
 #: Starting one of these ends an open paragraph, as browsers do.
@@ -46,10 +48,14 @@ SMOOTHING = 1.0
 class _Lines(HTMLParser):
     """Collects (text, tags, region) lines; a region is the innermost element that may hold an article."""
 
-    def __init__(self):
+    def __init__(self, shown=None):
+        """``shown`` holds the numbers of elements to show despite their name or tag; None hides them all."""
         super().__init__(convert_charrefs=True)
+        self.shown = shown or frozenset()
+        self.marked = 0
+        self.held: list[tuple[int, ...]] = []
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
         self.parent = [0]
         self.named = [False]
         self.text: list[str] = []
@@ -59,6 +65,7 @@ class _Lines(HTMLParser):
         text = BLANK.sub(" ", "".join(self.text)).strip()
         if text:
             self.lines.append((text, self.tags, self.open[-1][2]))
+            self.held.append(tuple(x[3] for x in self.open if x[3]))
         self.text, self.tags = [], 1
 
     def handle_starttag(self, tag, attrs):
@@ -69,16 +76,22 @@ class _Lines(HTMLParser):
             return
         if tag in ENDS_PARAGRAPH and any(x[0] == "p" for x in self.open[-8:]):
             self.handle_endtag("p")
-        _, hidden, region = self.open[-1]
+        _, hidden, region, _ = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         inside = any(self.named[r] for r in (region,))
-        hidden = hidden or (tag in ASIDE and not (tag == "header" and inside)) or bool(
-            tag not in ("html", "body", "article", "main") and names and ASIDE_NAMES.search(names))
+        aside = tag in ASIDE and not (tag == "header" and inside)
+        number = 0
+        if not aside or tag in WRAPPERS:
+            if aside or tag not in ("html", "body", "article", "main") and names and ASIDE_NAMES.search(names):
+                self.marked += 1
+                number = self.marked
+                aside = number not in self.shown
+        hidden = hidden or aside
         if tag in REGIONS:
             self.parent.append(region)
             self.named.append(tag in ("article", "main"))
             region = len(self.parent) - 1
-        self.open.append((tag, hidden, region))
+        self.open.append((tag, hidden, region, number))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -112,12 +125,32 @@ def dense(lines: list[tuple[str, int, int]]) -> np.ndarray:
     return smooth >= threshold
 
 
-def main_text(html: str) -> str:
-    """The article of a page, one line a block; empty if the page has no text outside menus and the like."""
-    parser = _Lines()
+def _parsed(html: str, shown=None) -> _Lines:
+    parser = _Lines(shown)
     parser.feed(html)
     parser.close()
     parser.end_line()
+    return parser
+
+
+def _wrappers(html: str, count: int) -> set[int]:
+    """The numbers of those elements that hold most of the page's dense text, whatever their name or tag."""
+    parser = _parsed(html, range(1, count + 1))
+    held, total = np.zeros(parser.marked + 1), 0
+    for (text, _, _), numbers, keep in zip(parser.lines, parser.held, dense(parser.lines) if parser.lines else ()):
+        if keep:
+            total += len(text)
+            held[list(numbers)] += len(text)
+    return set(np.flatnonzero(held > total / 2).tolist())
+
+
+def main_text(html: str) -> str:
+    """The article of a page, one line a block; empty if the page has no text outside menus and the like."""
+    parser = _parsed(html)
+    # Beside a visible article, long comments are still comments.
+    if parser.marked and not any(parser.named[region] for _, _, region in parser.lines):
+        if shown := _wrappers(html, parser.marked):
+            parser = _parsed(html, shown)
     lines = parser.lines
     if not lines:
         return ""
@@ -126,12 +159,12 @@ def main_text(html: str) -> str:
         weight[region] += len(text) * bool(keep)
     for region in range(len(weight) - 1, 0, -1):
         weight[parser.parent[region]] += weight[region]
-    # An element that is marked as an article wins; else go down while one part holds nearly all dense text.
+    # An element that is marked as an article wins; else go down while one part holds all dense text.
     marked = [r for r in range(len(weight)) if parser.named[r]]
     best = max(marked, key=lambda r: (weight[r], -r)) if marked else 0
     if not marked:
         for region in range(1, len(weight)):
-            if parser.parent[region] == best and weight[region] >= 0.8 * weight[best] > 0:
+            if parser.parent[region] == best and weight[region] == weight[best] > 0:
                 best = region
     chosen = {best}
     for region in range(best + 1, len(weight)):

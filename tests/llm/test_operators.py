@@ -302,3 +302,16 @@ def test_main_text_of_pages(spark, scratch):
     assert found[1].text == "Big & small\nFirst bold text\nnext\nOk."
     assert found[2].text == found[6].text == "" and found[3].text == PROSE + "\nShort."
     assert found[None].text == "open" and found[5].text == "plain < text" and found[5].n_chars == 12
+
+
+def test_articles_keep_all_their_parts_whatever_wraps_them():
+    parts = [f"{k} {PROSE}" for k in range(8)]
+    body = f"<div><p>{parts[0]}</p></div><div>" + "".join(f"<p>{x}</p>" for x in parts[1:]) + "</div>"
+    whole = "\n".join(parts)
+    menu = "<nav><a>Home</a></nav>"
+    assert html.main_text(f"<body>{menu}{body}</body>") == whole
+    for start, end in (('<div class="has-sidebar">', "</div>"), ("<form>", "</form>"), ('<form><div id="page-header">', "</div></form>")):
+        page = f'<body>{start}{menu}{body}<div class="ad">Buy</div>{end}</body>'
+        assert html.main_text(page) == whole
+        assert html.main_text(page.replace(body, f"<article>{body}</article>")) == whole
+    assert html.main_text(f'<article><p>Short.</p></article><div id="comments">{body}</div>') == "Short."
