@@ -3,7 +3,9 @@
 Writers hide words with look-alike digits and signs (``1d10t``), spaces (``i d i o t``) and repeated
 letters (``iddiiiot``). Each such word is a noisy channel's output: a lattice holds the letters that
 every character may stand for, and the Viterbi path under a character language model restores the
-word. The model's counts come from every document. Words of letters alone pass through unchanged.
+word. Gaps between single letters are part of the lattice, which drops them or keeps them as word borders.
+The model's counts come from every document. The text as written is kept beside the restored words, so
+that a word with a rightful double letter still counts as itself.
 
 A restored text is scored by the telling word beginnings it contains. These are learned from labelled
 documents: the beginning that covers most toxic documents is taken first, then the one that covers most
@@ -41,9 +43,15 @@ TOXIC_AT = 0.7
 _INDEX = np.zeros(0x110000, np.uint8)
 _INDEX[[ord(c) for c in LETTERS]] = np.arange(1, len(LETTERS) + 1)
 _SIZE = len(LETTERS) + 1
-_SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+_SIGNS = "@$!|+*€"
+_GAP = r"[\s._,/-]"
+#: Three or more single characters with gaps between them.
+_SPACED = re.compile(rf"(?<![^\s._,/-])(?:[^\W_]|[{_SIGNS}])(?:{_GAP}+(?:[^\W_]|[{_SIGNS}])(?![^\s._,/-])){{2,}}")
+_RUN = re.compile(r"(.)\1*", re.S)
+_STEP = re.compile(rf"({_GAP})+|(.)", re.S)
 _WORD = re.compile(r"\S+")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+*€]+[^\W\d_]|(?<!\S)[0-9@$!|+*€]+[^\W\d_]{2}|([^\W\d_])\1\1")
+_LETTER = re.compile(r"[^\W\d_]")
+_DISGUISED = re.compile(rf"[0-9{_SIGNS}]|([^\W\d_])\1")
 
 
 def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,18 +74,23 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, spaced: bool = False) -> str:
     """The most likely letters behind a disguised word, by Viterbi over its lattice.
 
     A run of one letter may stand for one or two of it; signs at the word's ends may stand for nothing.
+    In a ``spaced`` word every gap is either dropped or a border between words.
     """
-    runs = [(m.group(1), len(m.group())) for m in re.finditer(r"(.)\1*", word.lower(), re.S)]
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    if spaced:
+        runs = [(" " if m.group(1) else m.group(), 1) for m in _STEP.finditer(word.lower())]
+    else:
+        runs = [(m.group(1), len(m.group())) for m in _RUN.finditer(word.lower())]
+    # A path's text is a chain of its parts, the last one first.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for k, (char, length) in enumerate(runs):
         options = [char * n for n in ((1, 2) if length > 1 else (1,))] if _INDEX[ord(char)] else list(LOOKALIKES.get(char, char))
-        if not _INDEX[ord(char)] and k in (0, len(runs) - 1) and char in "!*$@+|":
+        if spaced and char == " " or not _INDEX[ord(char)] and k in (0, len(runs) - 1) and char in "!*$@+|":
             options.append("")
-        new: dict[tuple[int, int], tuple[float, str]] = {}
+        new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
             for option in options:
                 x, y, s = a, b, score
@@ -86,28 +99,31 @@ def restore(word: str, model: np.ndarray) -> str:
                     s += float(model[x, y, z])
                     x, y = y, z
                 if (x, y) not in new or s > new[x, y][0]:
-                    new[x, y] = s, text + option
+                    new[x, y] = s, (text, option)
         paths = new
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    chain = max(((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items()), key=lambda p: p[0])[1]
+    parts = []
+    while chain:
+        chain, part = chain
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 def restored(text: str, model: np.ndarray, known: dict[str, str]) -> str:
-    """``text`` in lower case, with spaced-out words joined and disguised words restored."""
-    text = _SPACED.sub(lambda m: m.group().replace(" ", ""), text.lower())
-    if not _DISGUISED.search(text):
-        return text
-
-    def word(m: re.Match) -> str:
-        w = m.group()
-        if len(w) > 40 or not _DISGUISED.search(w):
-            return w
-        if w not in known:
+    """``text`` in lower case, followed by what its spaced-out and disguised words stand for."""
+    text = text.lower()
+
+    def plain(word: str, spaced: bool) -> str:
+        if word not in known:
             if len(known) > 200_000:
                 known.clear()
-            known[w] = restore(w, model)
-        return known[w]
+            known[word] = restore(word, model, spaced)
+        return known[word]
 
-    return _WORD.sub(word, text)
+    found = [plain(m.group(), True) for m in _SPACED.finditer(text) if _LETTER.search(m.group())]
+    if _DISGUISED.search(text):
+        found += (plain(w, False) for w in dict.fromkeys(_WORD.findall(text)) if _DISGUISED.search(w) and _LETTER.search(w))
+    return "\n".join([text, *found])
 
 
 def beginnings(text: str) -> set[str]:

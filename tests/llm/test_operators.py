@@ -289,6 +289,19 @@ def test_disguised_words_are_restored_and_scored(spark, scratch):
     assert found[1002].predicted == found[1003].predicted == found[None].predicted == 0
 
 
+def test_every_disguise_is_decoded():
+    # Invented insults; the model is counted from a few plain sentences.
+    text = "you idiot are you an idiot the river and the green house you are an idiot with the calm wind " * 50
+    counts = next(toxicity._trigrams(iter([toxicity.pd.DataFrame({"text": [text]})])))
+    table = np.full(toxicity._SIZE**3, 0.01)
+    table[counts["trigram"]] += counts["n"]
+    table = table.reshape((toxicity._SIZE,) * 3)
+    model = np.log(table / table.sum(axis=2, keepdims=True)).astype(np.float32)
+    for word in ("idi07", "iddiioott", "id" + "i" * 60 + "ot", "y o u i d i o t", "i.d.i.o.t", "i-d-i-o-t", "1 d 1 0 t", "1d10t!"):
+        assert "idiot" in toxicity.beginnings(toxicity.restored(f"calm {word} wind", model, {})), word
+    assert toxicity.restored("calm wind", model, {}) == "calm wind"
+
+
 def test_main_text_of_pages(spark, scratch):
     page = (
         '<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav>'
