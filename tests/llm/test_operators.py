@@ -328,3 +328,15 @@ def test_articles_keep_all_their_parts_whatever_wraps_them():
         assert html.main_text(page) == whole
         assert html.main_text(page.replace(body, f"<article>{body}</article>")) == whole
     assert html.main_text(f'<article><p>Short.</p></article><div id="comments">{body}</div>') == "Short."
+
+
+def test_components_equal_plain_merging(spark):
+    rng = np.random.default_rng(6)
+    links = {tuple(sorted(map(int, rng.integers(0, 300, 2)))) for _ in range(160)} | {(i, i + 1) for i in range(400, 440)} | {(500, i) for i in range(501, 540)}
+    links = {(a, b) for a, b in links if a < b}
+    root = {n: n for pair in links for n in pair}
+    for _ in range(len(root)):
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = {r.node: r.root for r in near.components(spark.createDataFrame(sorted(links), "a bigint, b bigint")).collect()}
+    assert found == {n: r for n, r in root.items() if n != r}
