@@ -35,3 +35,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at ``spark.checkpoint.dir`` if it is not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back, for rows that are read more than once."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
