@@ -117,12 +117,11 @@ LEFT JOIN (SELECT corpus_id, count(*) AS terms FROM dfs GROUP BY corpus_id) t US
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection: n_docs, empty_docs, tokens, postings, terms (zeros when empty)."""
     ix = corpus_index(spark, folder, with_corpora=True)
-    per_doc = ix.counts.groupBy("corpus_id", "doc_id").agg(F.sum("n").alias("tokens"), F.count("n").alias("postings"))
-    per_corpus = per_doc.groupBy("corpus_id").agg(
-        F.count(F.lit(1)).alias("docs_with_terms"), F.sum("tokens").alias("tokens"), F.sum("postings").alias("postings")
-    )
-    terms = ix.dfs.groupBy("corpus_id").agg(F.count(F.lit(1)).alias("terms"))
-    out = ix.sizes.join(per_corpus, "corpus_id", "left").join(terms, "corpus_id", "left")
+    # One aggregate over the counts, so that the text is tokenized once.
+    found = ix.counts.groupBy("corpus_id").agg(
+        F.sum("n").alias("tokens"), F.count("n").alias("postings"),
+        F.count_distinct("doc_id").alias("docs_with_terms"), F.count_distinct("term").alias("terms"))
+    out = ix.sizes.join(found, "corpus_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "corpus_id",

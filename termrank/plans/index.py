@@ -24,7 +24,7 @@ from termrank.sources.saved import classify_saved_lines
 from termrank.sources.sinks import write_doc_scores as write_score_lines
 from termrank.sources.sinks import write_term_scores as write_term_lines
 from termrank.sources.storage import scratch_table
-from termrank.sources.tables import fresh_path, table
+from termrank.sources.tables import fresh_path, stored, table
 
 # The keyword query the end-to-end search runs when none is given.
 EXAMPLE_QUERY = "Kalo quorvane kalo zzqxmissing"
@@ -34,10 +34,7 @@ INDEX_COLUMNS = ["corpus_id", "term", "doc_id", "tfidf", "df", "n_docs"]
 def _term_job(rows: DataFrame, path: str, value: str) -> DataFrame:
     """Compute ``rows`` once into a typed table in the shared folder, then write the lines and the
     unwritable-id report from that table; returns the table, so nothing is tokenized twice."""
-    spark = rows.sparkSession
-    stored = fresh_path(spark, f"{value}-rows")
-    rows.write.mode("errorifexists").parquet(stored)
-    kept = spark.read.parquet(stored)
+    kept = stored(rows, f"{value}-rows")
     write_term_lines(kept, path, value, by=("corpus_id",))
     return kept
 
@@ -254,7 +251,7 @@ def write_term_scores(spark: SparkSession, folder: str, out: str | None = None)
     """Write the counts as ``term#####doc<TAB>n`` lines and return what parses back:
     corpus_id, term, doc_id, value."""
     out = out or fresh_path(spark, "term-lines")
-    write_term_lines(corpus_index(spark, folder).counts, out, "n", by=("corpus_id",))
+    _term_job(corpus_index(spark, folder).counts, out, "n")
     return read_term_folder(spark, out, "counts")
 
 
@@ -270,7 +267,7 @@ def write_doc_scores(spark: SparkSession, folder: str, query: str = EXAMPLE_QUER
     """Write search scores as ``doc<TAB>score`` lines per collection, sorted by doc_id, and return
     what parses back: corpus_id, doc_id, score."""
     out = out or fresh_path(spark, "score-lines")
-    write_score_lines(search(spark, folder, query), out, [F.col("doc_id")], by=("corpus_id",))
+    write_score_lines(stored(search(spark, folder, query), "scores"), out, [F.col("doc_id")], by=("corpus_id",))
     raw = spark.read.schema("value string, corpus_id bigint").text(out)
     return raw.select(
         "corpus_id",

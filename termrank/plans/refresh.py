@@ -23,17 +23,33 @@ from termrank.sources.tables import fresh_path, table
 
 # Listing rows seen before this moment (UTC) make the first index.
 FIRST_BUILD_BEFORE = "2025-07-01 00:00:00"
-STORED_TABLES = ("index", "sizes", "docs")
+STORED_TABLES = ("index", "sizes", "docs", "versions")
 
 INCREMENTAL_INDEX_REFRESH_SQL = with_corpus("SELECT corpus_id, term, doc_id, tfidf, df, n_docs FROM ix")
 
 
+def file_versions(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """corpus_id, doc_id, file_id and the number of lines that have arrived for it.
+
+    A version's lines may come after its listing row. Only their places are read to count them.
+    """
+    counts = lines.select("file_id", "byte_offset").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    return docs.select("corpus_id", "doc_id", "file_id").join(counts, "file_id", "left").select(
+        "corpus_id", "doc_id", "file_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+
+
+def store_refreshable(weights: DataFrame, docs: DataFrame, lines: DataFrame, path: str) -> None:
+    """Store an index together with the file versions it was made from."""
+    store_index(weights, docs, path)
+    file_versions(docs, lines).write.mode("errorifexists").parquet(f"{path}/versions")
+
+
 def merge_versions(spark: SparkSession, stored: str, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The merged weights and documents after all of ``files`` arrived, given the stored index."""
     old = read_stored_index(spark, stored)
-    old_docs = spark.read.parquet(f"{stored}/docs")
     docs = current_versions(files)
-    changed = docs.join(old_docs.select("corpus_id", "doc_id", "file_id"), ["corpus_id", "doc_id", "file_id"], "left_anti")
+    known = ["corpus_id", "doc_id", "file_id", "n_lines"]
+    changed = file_versions(docs, lines).join(spark.read.parquet(f"{stored}/versions"), known, "left_anti")
     changed_keys = changed.select("corpus_id", "doc_id")
     fresh_counts = W.doc_word_count(W.tokenize(document_lines(changed, lines)))
     kept_counts = old.select("corpus_id", "term", "doc_id", "n").join(changed_keys, ["corpus_id", "doc_id"], "left_anti")
@@ -47,10 +63,10 @@ def merge_versions(spark: SparkSession, stored: str, files: DataFrame, lines: Da
     return untouched.unionByName(refreshed.select(*cols)), docs
 
 
-def listing_key(files: DataFrame) -> str:
-    """A name for the rows of a listing, the same in any order."""
-    row = F.xxhash64(*files.columns).cast("decimal(38,0)")
-    n, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
+def content_key(rows: DataFrame) -> str:
+    """A name for the contents of a table, the same in any order."""
+    row = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    n, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first()
     return f"{n}-{int(total) % (1 << 64):016x}"
 
 
@@ -59,24 +75,26 @@ def incremental_index_refresh(
 ) -> DataFrame:
     """Build the first index, merge every later listing row into it, return the merged index.
 
-    ``<out>/base`` and ``<out>/merged`` hold committed attempts for each listing they were made from. A
-    rerun after a stop reuses whatever was committed and finishes the rest, giving the same final
-    table; a call after more rows arrived merges those too.
+    ``<out>/base`` and ``<out>/merged`` hold committed attempts for each listing, and each number of
+    lines per file, that they were made from. A rerun after a stop reuses whatever was committed and
+    finishes the rest, giving the same final table; a call after more rows or lines arrived merges those too.
     Columns: corpus_id, term, doc_id, tfidf, df, n_docs.
     """
     out = out or fresh_path(spark, "index-refresh")
     files = table(spark, folder, "corpus_files")
     lines = table(spark, folder, "corpus_lines")
     early = files.where(F.col("listed_at") < F.to_timestamp(F.lit(first_before)))
-    base_path, merged_path = f"{out}/base/{listing_key(early)}", f"{out}/merged/{listing_key(early)}-{listing_key(files)}"
+    first = content_key(early)
+    base_path = f"{out}/base/{first}"
+    merged_path = f"{out}/merged/{first}-{content_key(files)}-{content_key(file_versions(current_versions(files), lines))}"
     base = committed_attempt(spark, base_path, STORED_TABLES)
     if base is None:
         base = new_attempt(base_path)
         ix = W.CorpusIndex(early, lines)
-        store_index(ix.weights, ix.docs, base)
+        store_refreshable(ix.weights, ix.docs, lines, base)
     merged = committed_attempt(spark, merged_path, STORED_TABLES)
     if merged is None:
         merged = new_attempt(merged_path)
         weights, docs = merge_versions(spark, base, files, lines)
-        store_index(weights, docs, merged)
+        store_refreshable(weights, docs, lines, merged)
     return read_stored_index(spark, merged).select(*INDEX_COLUMNS)

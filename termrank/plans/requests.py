@@ -30,9 +30,16 @@ REQUEST_VALIDATION_SQL = with_requests(
 )
 
 
-def request_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct request: request_id, valid, reason, n_pieces, copies."""
-    return Q.distinct_requests(_requests(spark, folder)).select("request_id", "valid", "reason", "n_pieces", "copies")
+def request_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per distinct request: request_id, valid, reason, n_pieces, copies.
+
+    The requests are stored whole below ``out``. Its folder ``valid=false`` is the quarantine: the
+    rejected requests with their reasons, for whoever repairs or reports them.
+    """
+    checked = Q.distinct_requests(_requests(spark, folder))
+    out = out or fresh_path(spark, "checked-requests")
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select("request_id", "valid", "reason", "n_pieces", "copies")
 
 
 def score_requests(valid: DataFrame, index: DataFrame) -> DataFrame:

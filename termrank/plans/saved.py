@@ -45,9 +45,15 @@ SAVED_LINES_VALIDATION_SQL = with_saved(
 )
 
 
-def saved_lines_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined lines: run_id, kind, part_file, line_no, line, reason."""
-    return R.malformed_lines(_saved(spark, folder))
+def saved_lines_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the lines that cannot be read in the quarantine table ``out`` and return it.
+
+    Columns: run_id, kind, part_file, line_no, line, reason.
+    """
+    bad = R.malformed_lines(_saved(spark, folder))
+    out = out or fresh_path(spark, "quarantined-lines")
+    bad.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 SAVED_RUN_SUMMARY_SQL = with_saved("""

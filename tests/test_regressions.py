@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from termrank.functions.text import normal_query
 from termrank.functions.values import is_number
 from termrank.plans.refresh import incremental_index_refresh
+from termrank.plans.requests import request_validation
+from termrank.plans.saved import saved_lines_validation
 from termrank.sources.corpus import read_corpus_folder
 from termrank.sources.sinks import write_doc_scores
 from termrank.streaming.arrivals import SEARCH_REQUESTS_SCHEMA
@@ -68,3 +70,28 @@ def test_refresh_called_again_takes_new_rows(spark, scratch):
         spark.createDataFrame(rows, files).write.parquet(f"{folder}/corpus_files.parquet")
         spark.createDataFrame([(i, 0, "kalo") for i in range(count)], lines).write.parquet(f"{folder}/corpus_lines.parquet")
         assert incremental_index_refresh(spark, folder, out=f"{scratch}/index").count() == count
+
+
+def test_refresh_takes_lines_that_come_after_their_listing_row(spark, scratch):
+    files = "file_id bigint, corpus_id bigint, path string, file_name string, size_bytes bigint, modified_at timestamp_ntz, listed_at timestamp_ntz, compression string"
+    late = [(0, 0, "kalo"), (1, 0, "kalo"), (0, 5, "mira")]
+    for run, (arrived, terms) in enumerate([(1, {"kalo"}), (2, {"kalo"}), (3, {"kalo", "mira"})]):
+        folder = f"{scratch}/tables{run}"
+        rows = [(i, 1, f"{i}.txt", f"{i}.txt", 5, t, t, None) for i, t in enumerate([dt.datetime(2025, 1, 1), dt.datetime(2025, 8, 1)])]
+        spark.createDataFrame(rows, files).write.parquet(f"{folder}/corpus_files.parquet")
+        spark.createDataFrame(late[:arrived] * 2, "file_id bigint, byte_offset bigint, line string").write.parquet(f"{folder}/corpus_lines.parquet")
+        found = incremental_index_refresh(spark, folder, out=f"{scratch}/index").collect()
+        assert len(found) == arrived and {r.term for r in found} == terms
+
+
+def test_rejected_rows_are_kept_in_quarantine(spark, scratch):
+    at = START
+    requests = [(1, 1, 7, "kalo", None, at, at), (2, 1, 7, " ", None, at, at), (3, 1, 7, "mira", 0, at, at), (3, 1, 7, "mira", 0, at, at)]
+    spark.createDataFrame(requests, SEARCH_REQUESTS_SCHEMA).write.parquet(f"{scratch}/search_requests.parquet")
+    spark.createDataFrame([(1, "search", "part-r-00000", 1, "a\t1.0"), (1, "search", "part-r-00000", 2, "broken")],
+                          "run_id bigint, kind string, part_file string, line_no bigint, line string").write.parquet(f"{scratch}/saved_lines.parquet")
+    assert request_validation(spark, scratch, out=f"{scratch}/checked").count() == 3
+    rejected = {r.request_id: (r.query_text, r.reason) for r in spark.read.parquet(f"{scratch}/checked/valid=false").collect()}
+    assert rejected == {2: (" ", "blank_query"), 3: ("mira", "bad_k")}
+    saved_lines_validation(spark, scratch, out=f"{scratch}/lines")
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/lines").collect()] == [(2, "no_tab")]
