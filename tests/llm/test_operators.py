@@ -312,7 +312,7 @@ def test_main_text_of_pages(spark, scratch):
     rows = [(1, "u", page), (2, "u", None), (3, None, bare), (None, "u", "<p>open"), (5, "u", "plain &lt; text"), (6, "u", "<nav>menu</nav>")]
     d = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     found = {r.page_id: r for r in html.page_texts(spark, write(spark, scratch, pages=d)).collect()}
-    assert found[1].text == "Big & small\nFirst bold text\nnext\nOk."
+    assert found[1].text == "Big & small\nFirst bold text next\nOk."
     assert found[2].text == found[6].text == "" and found[3].text == PROSE + "\nShort."
     assert found[None].text == "open" and found[5].text == "plain < text" and found[5].n_chars == 12
 
