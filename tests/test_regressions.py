@@ -15,7 +15,7 @@ from termrank.plans.saved import saved_lines_validation
 from termrank.sources.corpus import read_corpus_folder
 from termrank.sources.sinks import write_doc_scores
 from termrank.streaming.arrivals import SEARCH_REQUESTS_SCHEMA
-from termrank.streaming.requests import stream_request_counts_hourly
+from termrank.streaming.requests import known_requests, stream_request_counts_hourly
 
 START = dt.datetime(2024, 3, 10, 0, 30)
 
@@ -95,3 +95,13 @@ def test_rejected_rows_are_kept_in_quarantine(spark, scratch):
     assert rejected == {2: (" ", "blank_query"), 3: ("mira", "bad_k")}
     saved_lines_validation(spark, scratch, out=f"{scratch}/lines")
     assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/lines").collect()] == [(2, "no_tab")]
+
+
+def test_only_the_days_of_a_batch_are_read_again(spark, scratch):
+    days = [dt.date(2024, 3, d) for d in range(1, 6)]
+    ids = spark.createDataFrame(list(enumerate(days)), "request_id bigint, day date")
+    ids.write.partitionBy("day").parquet(f"{scratch}/seen/batch_id=0")
+    found = known_requests(spark, f"{scratch}/seen", ids.where("request_id in (1, 3)"), 1)
+    assert {r.request_id for r in found.collect()} == {1, 3}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "day" in plan.split("PartitionFilters")[1].split("]")[0]
