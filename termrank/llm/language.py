@@ -22,8 +22,9 @@ from termrank.sources.tables import table
 
 #: Sample size per language: this many documents, and at most this many characters of each and in all.
 SAMPLE_DOCS, SAMPLE_PART, SAMPLE_CHARS = 60, 1_000, 30_000
-#: The most frequent characters of the samples have symbols of their own; all others share symbol 0.
-SYMBOLS = 64
+#: The most frequent characters of the samples have symbols of their own. The next ``DIGITS ** 3`` are spelled
+#: with three digits each, which is enough for scripts of thousands of characters; symbol 0 is any other.
+SYMBOLS, DIGITS = 64, 16
 PIECE = 1024
 #: Texts are parsed in groups of about this many characters.
 GROUP = 4_000_000
@@ -85,9 +86,13 @@ class CrossParser:
         self.langs = [lang for lang, _ in samples]
         self.bits = np.array([np.log2(len(text) + 2) for _, text in samples])
         points, counts = np.unique(np.frombuffer("".join(t for _, t in samples).encode("utf-32-le"), np.uint32), return_counts=True)
-        self.symbol = np.zeros(0x110000, np.uint8)
-        top = points[np.argsort(-counts, kind="stable")][: SYMBOLS - 2]
-        self.symbol[top] = np.arange(1, len(top) + 1)
+        single = SYMBOLS - 2 - DIGITS
+        ranked = points[np.argsort(-counts, kind="stable")][: single + DIGITS**3]
+        rank = np.arange(len(ranked))
+        self.spelling = np.zeros((0x110000, 3), np.uint8)
+        self.spelling[ranked[:single], 0] = rank[:single] + 1
+        for k, digits in enumerate(np.unravel_index(rank[single:] - single, (DIGITS,) * 3)):
+            self.spelling[ranked[single:], k] = digits + single + 1
         tables, self.roots, size = [], [], 0
         for _, text in samples:
             moves, _ = suffix_automaton(self.symbols(text).tolist())
@@ -107,11 +112,13 @@ class CrossParser:
         self.table = self.table.astype(np.int32).ravel()
 
     def symbols(self, text: str) -> np.ndarray:
-        return self.symbol[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        spelled = self.spelling[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+        return spelled[(spelled > 0) | (np.arange(3) == 0)]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases of each text (rows) for each language (columns)."""
-        lengths = np.array([len(t) for t in texts])
+        spelled = [self.symbols(t) for t in texts]
+        lengths = np.array([len(s) for s in spelled], np.int64)
         pieces = -(-lengths // PIECE)
         owner = np.repeat(np.arange(len(texts)), pieces)
         total = np.zeros((len(texts), len(self.langs)), np.int64)
@@ -119,7 +126,7 @@ class CrossParser:
             return total
         grid = np.full(pieces.sum() * PIECE, SYMBOLS - 1, np.uint8)
         at = np.repeat((np.cumsum(pieces) - pieces) * PIECE - (np.cumsum(lengths) - lengths), lengths)
-        grid[at + np.arange(lengths.sum())] = self.symbols("".join(texts))
+        grid[at + np.arange(lengths.sum())] = np.concatenate(spelled)
         size = np.minimum(PIECE, lengths[owner] - (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]) * PIECE)
         order = np.argsort(-size, kind="stable")
         columns = np.ascontiguousarray(grid.reshape(-1, PIECE)[order].T)
