@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termrank.llm.columns import groups, whole_text
 from termrank.sources.storage import exists
-from termrank.sources.tables import fresh_path, table
+from termrank.sources.tables import fresh_path, shared_folder, table
 
 LIMIT = 512
 CACHE = "content binary, tokenizer string, n_tokens bigint"
@@ -125,7 +125,11 @@ def with_token_counts(docs: DataFrame, path: str, cache: str | None = None) -> D
 
 
 def document_tokens(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
-    """Bytes and tokens of every whole text of ``documents``, and whether it has more than 512 tokens."""
+    """Bytes and tokens of every whole text of ``documents``, and whether it has more than 512 tokens.
+
+    Unless ``cache`` names another folder, counts are kept in the cluster's shared folder for later runs.
+    """
+    cache = cache or f"{shared_folder(spark)}/token-counts"
     size = F.octet_length(whole_text()).cast("bigint")
     docs = table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), "text")
     return with_token_counts(docs, tokenizer_file(), cache).select(
