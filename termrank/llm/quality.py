@@ -3,7 +3,8 @@
 The measures count words, symbols and repetition. The ratio compares two multinomials over hashed
 n-grams: one fitted on a bounded sample of trusted documents, one on every document of the corpus.
 A document's score is the mean log ratio of its n-grams, so long and short texts share one scale.
-Text whose n-grams are common in the raw corpus but rare in trusted text scores below zero.
+Text whose n-grams are common in the raw corpus but rare in trusted text scores below zero. Pairs of
+neighbouring words are among the n-grams, so words in an unusual order count against a text.
 
 Everything is a built-in expression; the only shuffle carries n-gram buckets and their counts.
 """
@@ -19,10 +20,11 @@ from termrank.llm.columns import let, whole_text, words
 from termrank.sources.tables import table
 
 SYMBOLS = "#*$%&|<>"
-#: Where a run of word characters meets a run of other characters, and where only the former begins.
+#: Where a run of word characters meets a run of other characters.
 RUN_EDGE = r"\b"
-WORD_START = r"(?<=\W)(?=\w)"
-BUCKETS = 1 << 14
+#: At the start of each word that has a next one: both, with the white space between them.
+NEIGHBOURS = r"(?<!\S)(?=(\S++\s++\S++))\S"
+BUCKETS = 1 << 17
 #: At most this many trusted documents are used to fit the target multinomial.
 TRUSTED_SAMPLE = 20_000
 #: Documents whose mean log ratio is lower than this are rejected.
@@ -33,8 +35,8 @@ MOST_REPEATED = 50
 
 
 def ngrams(text: Column) -> Column:
-    """The runs of the text, and each run of word characters joined with the other run after it."""
-    return F.concat(F.split(text, RUN_EDGE), F.split(text, WORD_START))
+    """The runs of word characters and of other characters in the text, and its pairs of neighbouring words."""
+    return F.concat(F.split(text, RUN_EDGE), F.regexp_extract_all(text, F.lit(NEIGHBOURS), F.lit(1)))
 
 
 def bucket(ngram: Column) -> Column:

@@ -65,6 +65,48 @@ def test_quality_score_tells_trusted_from_other_text(spark, scratch):
     assert quality.keep_good_documents(spark, d, scratch).count() == 30
 
 
+def test_quality_score_equals_a_plain_count(spark, docs):
+    unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    texts = {r.doc_id: r.text or "" for r in unique.collect()}
+
+    def plain(text):
+        runs = re.findall(r"\w+|\W+", text) or [""]
+        # A split leaves an empty piece where the text ends in a word, and none where it starts with one.
+        runs += [""] if re.search(r"\w\Z", text) else []
+        ends = [m.span() for m in re.finditer(r"[^ \t-\r]+", text)]
+        return runs + [text[a:d] for (a, _), (_, d) in zip(ends, ends[1:])]
+
+    texts = {i: t for i, t in texts.items() if t.isascii()}
+    grams = {i: plain(t) for i, t in texts.items()}
+    rows = spark.createDataFrame([(g,) for g in {g for v in grams.values() for g in v}], "g string")
+    slot = {r.g: r.b for r in rows.select("g", quality.bucket(F.col("g")).alias("b")).collect()}
+    target, raw = collections.Counter(), collections.Counter()
+    for i, v in grams.items():
+        raw.update(slot[g] for g in v)
+        target.update(slot[g] for g in v if i in (4, 8))
+    total = lambda c: sum(c.values()) + quality.BUCKETS
+    weight = lambda b: np.log((target[b] + 1) / total(target)) - np.log((raw[b] + 1) / total(raw))
+    some = unique.where(F.col("doc_id").isin(list(texts)))
+    ratios = quality.log_ratios(some, spark.createDataFrame([(4,), (8,), (4,), (None,)], "doc_id bigint"))
+    for row in quality.with_score(some, ratios).collect():
+        assert row.score == pytest.approx(np.mean([weight(slot[g]) for g in grams[row.doc_id]]), abs=1e-5), row.doc_id
+
+
+def test_shuffled_words_score_lower_than_prose(spark):
+    # Made-up sentences whose words follow each other in a fixed way; the raw corpus also holds them out of order.
+    rng = np.random.default_rng(9)
+    phrases = [[f"{w}{k}" for w in ("the", "calm", "river", "runs", "past", "old", "mills")] for k in range(40)]
+    prose = lambda: [w for k in rng.integers(0, 40, 20) for w in phrases[k]]
+    texts = [prose() for _ in range(200)]
+    texts += [list(rng.permutation(prose())) for _ in range(200)]
+    fresh = [prose() for _ in range(20)]
+    texts += fresh + [list(rng.permutation(t)) for t in fresh]
+    d = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    ratios = quality.log_ratios(d, spark.range(200).toDF("doc_id"))
+    score = {r.doc_id: r.score for r in quality.with_score(d.where("doc_id >= 400"), ratios).collect()}
+    assert min(score[400 + i] - score[420 + i] for i in range(20)) > 0.2
+
+
 def test_exact_copies_are_those_of_equal_text(spark, docs, none):
     groups = collections.defaultdict(list)
     for row in docs.collect():
