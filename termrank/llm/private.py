@@ -6,8 +6,8 @@ from the corpus: the mutual information of word and entity, as a share of the en
 A word that reveals nearly everything is removed, one that reveals much is replaced by its kind.
 
 A word is counted over whole texts, however far it stands from the entity, and a telling word is taken out
-of every text that holds it. Copies count once, near copies of longer texts too, so that the words of a
-much-copied text don't look telling.
+of every text that holds it. Copies count once, near copies too, so that the words of a much-copied text
+don't look telling.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ KINDS = ("email", "ip", "card", "phone", "term")
 REPLACE_AT, REMOVE_AT = 0.8, 0.95
 #: A word must share this many different texts with an entity.
 LEAST_TEXTS = 2
-#: Near copies count once from this many characters; shorter notes are alike without being copies.
-COPY_CHARS = 300
 #: Bits of the table that tells which words are worth looking up, and of each of its parts.
 SLOTS, PART = 1 << 27, 1 << 15
 
@@ -129,19 +127,37 @@ def suspects(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     often = owned.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS).select("entity")
     owned = staged(owned.join(often, "entity"), "recurring-entities")
     shared = texts.join(owned.select("id").distinct(), "id", "left_semi")
-    classes = near_classes(shared.where(F.length("text") >= COPY_CHARS).select(F.col("id").alias("doc_id"), "text"))
+    classes = near_classes(shared.select(F.col("id").alias("doc_id"), "text"))
     copies = staged(classes.select(F.col("doc_id").alias("id"), F.col("class_id").alias("copy_of")), "copies")
     once = F.coalesce("copy_of", "id").alias("once")
-    holders = owned.join(copies, "id", "left").select("id", "entity", once)
-    sizes = holders.select("entity", "once").distinct().groupBy("entity").agg(
+    words = texts.select("id", F.explode("terms").alias("term")).join(copies, "id", "left").select(once, "term").distinct()
+    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_least")).where(F.col("n_least") >= LEAST_TEXTS)
+    words = staged(words.join(counts, "term"), "recurring-words")
+    holders = owned.join(copies, "id", "left").select("entity", once).distinct()
+    sizes = holders.groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_entity"), F.sum(F.xxhash64("once").cast("decimal(20, 0)")).alias("group"))
-    groups = holders.join(sizes.where(F.col("n_entity") >= LEAST_TEXTS), "entity").select("id", "once", "group", "n_entity").distinct()
-    words = texts.select("id", F.explode("terms").alias("term"))
-    both = words.join(groups, "id").select("group", "n_entity", "term", "once").distinct().groupBy("group", "n_entity", "term").agg(
-        F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
-    least = words.join(copies, "id", "left").select("term", once).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_least"))
-    share = _share(F.col("n_both"), F.col("n_entity"), F.col("n_least"), F.lit(docs.count()))
-    return staged(both.join(least, "term").where(share >= REPLACE_AT).select("n_entity", "term", "n_both").distinct(), "suspects"), copies
+    groups = holders.join(sizes.where(F.col("n_entity") >= LEAST_TEXTS), "entity").select("once", "group", "n_entity").distinct()
+    return staged(_telling_pairs(groups, words, docs.count()), "suspects"), copies
+
+
+def _telling_pairs(groups: DataFrame, words: DataFrame, n_texts: int) -> DataFrame:
+    """(n_entity, term, n_both) of the words that share enough texts with a group of entities and may disclose it.
+
+    ``groups`` is (once, group, n_entity) and ``words`` (once, term, n_least). A word must share two texts with
+    a group, so one of them is not the group's longest. Only the words of the others are paired with the
+    group, and then looked up in the longest: a directory of many entities is never paired with all its words.
+    """
+    lengths = words.groupBy("once").agg(F.count(F.lit(1)).alias("length"))
+    sized = groups.join(lengths, "once")
+    longest = staged(sized.groupBy("group", "n_entity").agg(F.max(F.struct("length", "once"))["once"].alias("longest")), "longest-texts")
+    others = groups.join(longest, ["group", "n_entity"]).where("once <> longest")
+    # No word can reach the share if it is too common for even n_both = n_entity.
+    possible = _share(F.col("n_entity"), F.col("n_entity"), F.col("n_least"), F.lit(n_texts)) >= REPLACE_AT
+    paired = others.join(words, "once").where(possible).groupBy("group", "n_entity", "longest", "term", "n_least").agg(F.count(F.lit(1)).alias("n_others"))
+    there = words.select(F.col("once").alias("longest"), "term", F.lit(1).alias("there"))
+    both = paired.join(there, ["longest", "term"], "left").withColumn("n_both", F.col("n_others") + F.coalesce("there", F.lit(0)))
+    share = _share(F.col("n_both"), F.col("n_entity"), F.col("n_least"), F.lit(n_texts))
+    return both.where((F.col("n_both") >= LEAST_TEXTS) & (share >= REPLACE_AT)).select("n_entity", "term", "n_both").distinct()
 
 
 def _slots(terms: DataFrame) -> bytes:

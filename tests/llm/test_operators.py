@@ -284,10 +284,11 @@ def test_personal_data_follows_the_patterns():
 
 def test_words_that_disclose_an_entity_are_taken_out(spark, docs, none):
     # Invented names and numbers; "Zelda" appears only beside one of them.
-    rows = [(i, f"note {i} call Zelda today +1 (743) 555-3824 about thing {i}") for i in range(4)]
+    notes = ("note call Zelda today {} about thing", "please ask Zelda for help, ring {}", "{} is where Zelda picks up", "met Zelda; wrote down {} at noon")
+    rows = [(i, note.format("+1 (743) 555-3824")) for i, note in enumerate(notes)]
     rows += [(10 + i, f"call someone today about thing {i}") for i in range(200)] + [(None, None)]
     found = {r.doc_id: r.text for r in private.sanitised(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert "Zelda" not in found[1] and "555" not in found[1] and "call" in found[1]
+    assert "Zelda" not in found[0] and "555" not in found[0] and "call" in found[0]
     assert found[12] == rows[6][1] and found[None] is None
     assert private.find_private(docs, ["doc_id"]).count() == docs.count()
     assert private.sanitised(none).count() == 0
@@ -317,6 +318,31 @@ def test_copies_of_a_text_count_once_for_telling_words(spark):
     assert story in {r.doc_id: r.text for r in private.sanitised(d).collect()}[0]
 
 
+def test_near_copies_are_one_piece_of_evidence_at_any_length(spark):
+    # Invented names and numbers. Each note and its edited copy alone tell of "Zelda".
+    filler = lambda k, n: " ".join(f"w{(k * 31 + j * 7) % 400}x" for j in range(n))
+    for n in (12, 40, 53, 90):
+        rows = [f"{filler(3, n)} Zelda ring +1 (743) 555-3824 {end}" for end in ("now", "later")] + [filler(20 + k, 60) for k in range(100)]
+        d = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+        assert all("Zelda" in r.text for r in private.sanitised(d).where("doc_id < 2").collect()), n
+
+
+def test_telling_pairs_equal_those_of_all_texts(spark):
+    rng = np.random.default_rng(12)
+    texts = {i: {f"t{x}" for x in rng.integers(0, 60, rng.integers(1, 30))} for i in range(60)}
+    held = {g: set(map(int, rng.choice(60, rng.integers(2, 6), replace=False))) for g in range(25)}
+    counts = collections.Counter(t for v in texts.values() for t in v)
+    expected = set()
+    for g, ids in held.items():
+        for t in counts:
+            both, n, e = sum(t in texts[i] for i in ids), 5000, len(ids)
+            if both >= 2 and np.log2(both * n / (e * counts[t])) / np.log2(n / e) >= private.REPLACE_AT:
+                expected.add((e, t, both))
+    groups = spark.createDataFrame([(i, g, len(v)) for g, v in held.items() for i in v], "once bigint, group bigint, n_entity bigint")
+    words = spark.createDataFrame([(i, t, counts[t]) for i, v in texts.items() for t in v if counts[t] > 1], "once bigint, term string, n_least bigint")
+    assert expected and {tuple(r) for r in private._telling_pairs(groups, words, 5000).collect()} == expected
+
+
 def test_disguised_words_are_restored_and_scored(spark, scratch):
     # Invented insults in invented text.
     rng = np.random.default_rng(5)
