@@ -65,3 +65,9 @@ def test_answers_with_k_are_limited_before_the_shuffle(spark):
     sizes = {r.request_id: (r.n, r.last) for r in answers.groupBy("request_id").agg(
         F.count("*").alias("n"), F.max("position").alias("last")).collect()}
     assert sizes == {0: (1250, 1250), 1: (5, 5), 2: (105, 105), 3: (205, 205)}
+
+
+def test_term_counts_are_shuffled_once(spark):
+    plan = plan_of(corpus_index(spark, small(spark)).weights)
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "term#" in line]
+    assert len(dealt) == 1 and "Join" not in plan.split(dealt[0])[0].replace("BroadcastHashJoin", "")
