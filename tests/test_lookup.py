@@ -1,6 +1,7 @@
 """Corrections, phrases, boolean queries and patterns against DuckDB statements and plain searches."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -15,6 +16,7 @@ from termrank.plans import corpus as C
 from termrank.plans import lookup as L
 from termrank.plans import requests as P
 from termrank.sources import requests as Q
+from termrank.sources.corpus import SECTION
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -96,6 +98,26 @@ def test_phrases_overlap_and_cross_lines(spark):
     assert {r.phrase_id: r.occurrences for r in found.collect()} == {1: 2, 2: 1, 3: 1, 7: 2}
 
 
+def test_phrases_cross_the_sections_of_a_long_file(spark):
+    """Sections of one term, of none and of many; a phrase may run over several of them."""
+    step = SECTION
+    lines = [(1, "d", 0, "x a b"), (1, "d", step, "c"), (1, "d", 2 * step, ""), (1, "d", 4 * step, "d"), (1, "d", 5 * step, "a b c d a"), (1, "e", step, "b c")]
+    asked = [["a", "b", "c", "d"], ["b", "c"], ["c", "d", "a"], ["a"], ["d", "a", "b", "c", "d", "a"], ["x", "b"]]
+    phrases = spark.createDataFrame([(i, 1, p) for i, p in enumerate(asked)], "phrase_id bigint, corpus_id bigint, terms array<string>")
+    found = phrase_occurrences(phrases, term_positions(spark.createDataFrame(lines, "corpus_id bigint, doc_id string, byte_offset bigint, line string")))
+    assert {(r.phrase_id, r.doc_id): r.occurrences for r in found.collect()} == {(0, "d"): 2, (1, "d"): 2, (1, "e"): 1, (2, "d"): 2, (3, "d"): 3, (4, "d"): 1}
+
+
+def test_places_meet_phrases_as_a_whole(spark):
+    """Many phrases of the same common terms: joined term by term, each phrase would meet every place of its terms."""
+    lines = spark.createDataFrame([(1, f"d{d}", 0, "a b " * 200) for d in range(40)], "corpus_id bigint, doc_id string, byte_offset bigint, line string")
+    asked = [(i, 1, ["a", "b"] * (i // 2 + 1) + ["b"] * (i % 2)) for i in range(40)]
+    found = phrase_occurrences(spark.createDataFrame(asked, "phrase_id bigint, corpus_id bigint, terms array<string>"), term_positions(lines))
+    assert {(r.phrase_id, r.occurrences) for r in found.collect()} == {(i, 200 - i // 2) for i in range(0, 40, 2)}
+    joins = re.findall(r"Join Inner, (.*)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert len(joins) == 1 and "phrase#" in joins[0]
+
+
 def test_boolean_queries_of_any_form(spark):
     docs = spark.createDataFrame([(1, "x"), (1, "y"), (1, "none")], "corpus_id bigint, doc_id string")
     terms = spark.createDataFrame([(1, "x", "a"), (1, "x", "b"), (1, "x", "a"), (1, "y", "b"), (1, "y", "not")], "corpus_id bigint, doc_id string, term string")
