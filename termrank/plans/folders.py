@@ -17,9 +17,10 @@ from termrank.operators import search as S
 from termrank.operators import weights as W
 from termrank.operators.ranking import positions, top_k
 from termrank.plans.index import read_term_folder
-from termrank.sources.corpus import folder_lines, list_documents
+from termrank.sources.corpus import folder_documents
 from termrank.sources.sinks import write_doc_scores, write_term_scores
 from termrank.sources.storage import scratch_table
+from termrank.sources.tables import stored
 
 
 def index_folders(spark: SparkSession, folders: dict[int, str], out: str) -> None:
@@ -27,13 +28,12 @@ def index_folders(spark: SparkSession, folders: dict[int, str], out: str) -> Non
 
     Files without lines count in N. The counts are stored once, so the text is tokenized once.
     """
-    files = {corpus: list_documents(spark, path) for corpus, path in folders.items()}
-    sizes = spark.createDataFrame([(c, len(f)) for c, f in files.items()], "corpus_id bigint, n_docs bigint")
-    parts = [folder_lines(spark, f).withColumn("corpus_id", F.lit(c).cast("bigint")) for c, f in files.items()]
-    with scratch_table(spark, "counts") as stored:
-        W.doc_word_count(W.tokenize(reduce(DataFrame.unionByName, parts))).write.parquet(stored)
-        counts = spark.read.parquet(stored)
-        idfs = W.inverse_document_frequency(W.document_frequency(counts), sizes)
+    read = [[t.withColumn("corpus_id", F.lit(c).cast("bigint")) for t in folder_documents(spark, path)] for c, path in folders.items()]
+    docs, lines = (reduce(DataFrame.unionByName, tables) for tables in zip(*read))
+    with scratch_table(spark, "counts") as kept:
+        W.doc_word_count(W.tokenize(lines)).write.parquet(kept)
+        counts = spark.read.parquet(kept)
+        idfs = W.inverse_document_frequency(W.document_frequency(counts), W.corpus_size(docs))
         write_term_scores(W.tfidf(counts, idfs), out, "tfidf")
 
 
@@ -41,7 +41,7 @@ def search_folders(spark: SparkSession, index: str, query: str, out: str) -> Non
     """Score the documents of a written index against ``query`` and write ``doc<TAB>score`` lines."""
     query_pieces(query)  # refuses a blank query before anything is read
     weights = read_term_folder(spark, index, "tfidf")
-    scores = S.search(S.match_postings(weights, spark, query), value="value")
+    scores = stored(S.search(S.match_postings(weights, spark, query), value="value"), "scores")
     write_doc_scores(scores, out, [F.col("doc_id")])
 
 
