@@ -1,21 +1,19 @@
 """Near duplicates by order MinHash and banded alignment.
 
-A text's shingles are runs of five words, numbered when they recur. Each sketch of a text takes the few
-shingles with the smallest hashes and keeps them in text order, so it reflects how the text is arranged,
-not only which shingles it has. Texts that share a sketch are candidates.
-
-Inside a group of candidates every text is compared with the group's first text. Similar texts need not
-be compared in pairs: links join them into classes. A common passage may bring unlike texts together, so
-the texts that the first one rejects are grouped again by their next sketch, with a new first text in each
-group, until no group is left. Each candidate pair is aligned word by word inside a band as wide as the
-similarity allows.
+A text's words are numbered when they recur. Each sketch of a text takes a few of its words, each the
+smallest by a hash function of its own, and keeps them in text order, so it reflects how the text is
+arranged, not only which words it has. Texts that share a sketch are candidates.
+
+Inside a group of candidates every text is first compared with the group's first text. The links found
+join nearly all copies into classes. Groups that still hold texts of several classes are then compared
+in full: every two texts of different classes, in blocks that bound a task's memory. So whatever two
+candidates are alike end up in one class. Each pair is aligned word by word inside a band as wide as
+the similarity allows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,19 +24,17 @@ from pyspark.sql.types import BooleanType
 from termrank.llm.columns import single_spaced, staged, whole_text
 from termrank.sources.tables import table
 
-SHINGLE = 5
 SIMILARITY = 0.8
-PER_SKETCH = 2
-#: Share of the pairs at the lowest similarity, their edits spread evenly, that are expected to become candidates.
-RECALL = 0.95
-_KEPT = SIMILARITY**SHINGLE
-#: A pair shares a sketch when its shingles' Jaccard similarity lets all of the sketch's shingles agree.
-SKETCHES = math.ceil(math.log(1 - RECALL) / math.log(1 - (_KEPT / (2 - _KEPT)) ** PER_SKETCH))
+#: Words in a sketch, hash functions to draw them by, and sketches of a text. Texts at the lowest similarity have two
+#: thirds of all their words in common, however the edits are spread; 0.966 of such pairs are expected to share a sketch.
+PER_SKETCH, HASHES, SKETCHES = 6, 128, 48
 #: Hashes worked on at a time; bounds the memory that a long text takes.
 CELLS = 1 << 18
+#: Most texts, and bytes of texts, in a block of a large group; a task holds two blocks.
+BLOCK, BLOCK_BYTES = 256, 1 << 25
 
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
-_PLACES = np.random.default_rng(8).integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
+_DRAWN = np.array([np.random.default_rng((8, k)).choice(HASHES, PER_SKETCH, replace=False) for k in range(SKETCHES)])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -54,31 +50,27 @@ def word_ids(texts: list[str]) -> list[np.ndarray]:
     return np.split(hashed, np.cumsum([len(s) for s in split])[:-1])
 
 
-def sketches(words: np.ndarray) -> np.ndarray:
-    """The order MinHash sketches of a text; a text of fewer than five words is one shingle."""
-    if len(words) < SHINGLE:
-        words = np.append(words, np.zeros(SHINGLE - len(words), np.uint32))
-    wide = words.astype(np.uint64)
-    n = len(wide) - SHINGLE + 1
-    shingle = _mix(sum(wide[k : k + n] * _PLACES[k] for k in range(SHINGLE)))
-    order = np.argsort(shingle, kind="stable")
-    ranked = shingle[order]
+def numbered(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for every word of a text, which differs between the occurrences of one word."""
+    hashed = _mix(words.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(hashed, kind="stable")
+    ranked = hashed[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-    if len(first) < n:
-        occurrence = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-        shingle[order] = _mix(ranked + occurrence.astype(np.uint64))
-    size = min(PER_SKETCH, n)
-    places, step = np.empty((SKETCHES, size), np.int64), max(1, CELLS // n)
-    for low in range(0, SKETCHES, step):
-        values = _mix(shingle[None, :] * _SEEDS[low : low + step, None])
-        rows = np.arange(len(values))
-        for k in range(size):
-            places[low : low + step, k] = smallest = values.argmin(axis=1)
-            values[rows, smallest] = np.iinfo(np.uint64).max
-    places.sort(axis=1)
-    out = _SEEDS.copy()
-    for at in places.T:
-        out = _mix(out * np.uint64(31) + _mix(shingle[at] * _SEEDS))
+    if len(first) < len(words):
+        occurrence = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
+        hashed[order] = _mix(ranked + occurrence.astype(np.uint64))
+    return hashed
+
+
+def sketches(words: np.ndarray) -> np.ndarray:
+    """The order MinHash sketches of a text; a text without words counts as one word."""
+    hashed = numbered(words if len(words) else np.zeros(1, np.uint32))
+    step = max(1, CELLS // len(hashed))
+    smallest = np.concatenate([
+        _mix(hashed[None, :] * _SEEDS[low : low + step, None]).argmin(axis=1) for low in range(0, HASHES, step)])
+    out = _SEEDS[:SKETCHES].copy()
+    for at in np.sort(smallest[_DRAWN], axis=1).T:
+        out = _mix(out * np.uint64(31) + hashed[at])
     return out.view(np.int64)
 
 
@@ -140,10 +132,28 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
     return longer - common <= most and distance(a, b, most) <= most
 
 
+def overlaps(texts: list[np.ndarray]) -> np.ndarray:
+    """How many words every two of the texts have in common, repeated ones as often as both have them."""
+    hashed = np.concatenate([numbered(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    _, column, held = np.unique(hashed, return_inverse=True, return_counts=True)
+    # A word that only one text has is common to none.
+    owner, column = owner[held[column] > 1], (np.cumsum(held > 1) - 1)[column[held[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common, width = np.zeros((len(texts), len(texts)), np.float32), max(1, 16 * CELLS // len(texts))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(texts), int(column[high - 1]) - start + 1), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has @ has.T
+    return common
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         words = word_ids(batch["text"].tolist())
-        yield pd.DataFrame({"node": batch["node"], "words": [w.tobytes() for w in words], "keys": [sketches(w) for w in words]})
+        yield pd.DataFrame({"node": batch["node"], "bytes": [w.nbytes for w in words], "words": [w.tobytes() for w in words], "keys": [sketches(w) for w in words]})
 
 
 @F.pandas_udf(BooleanType())
@@ -151,37 +161,49 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b)])
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """(a, b, shared): each node b of ``members`` (key, at, node) with the smallest node a of every group that it is in.
+def _block_links(place: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the classes of the texts in one or two blocks of a group.
 
-    A pair is one row, however many sketches it shares. ``shared`` lists the places and keys of its groups
-    of three or more nodes; in a group of two, nobody is left for ``b`` to be compared with.
+    Two texts that share several groups are aligned in the one with the smallest key.
     """
-    heads = members.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    larger = F.when(F.col("n") > 2, F.struct("at", "key"))
-    return members.join(heads, "key").where("a < node").groupBy("a", F.col("node").alias("b")).agg(F.collect_list(larger).alias("shared"))
+    key, low, high = place
+    words = [np.frombuffer(w, np.uint32) for w in rows["words"]]
+    size, block, tops = np.array([len(w) for w in words]), rows["block"].to_numpy(), rows["top"].to_numpy()
+    longer = np.maximum.outer(size, size)
+    open_pairs = (longer - overlaps(words) <= (1 - SIMILARITY) * longer + 1e-9) & (tops[:, None] != tops)
+    if low != high:
+        open_pairs &= block[:, None] != block
+    keys, nodes, tops, links = rows["keys"].tolist(), rows["node"].tolist(), tops.copy(), []
+    for x, y in zip(*np.nonzero(np.triu(open_pairs))):
+        if tops[x] != tops[y] and np.intersect1d(keys[x], keys[y])[0] == key and alike(words[x], words[y]):
+            links.append((min(nodes[x], nodes[y]), max(nodes[x], nodes[y])))
+            tops[tops == tops[y]] = tops[x]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_links(texts: DataFrame) -> DataFrame:
-    """(a, b), a < b, of the nodes in ``texts`` that were compared and found alike.
-
-    A group loses its head and the texts like it in every round, and the rest splits by one more sketch.
-    """
+    """(a, b), a < b: links between like nodes of ``texts`` that connect all candidates which are alike, directly or through others."""
+    members = texts.select("node", F.explode("keys").alias("key"))
+    heads = members.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = staged(members.join(heads, "key"), "groups")
+    # Few pairs are written first, so that the texts need no shuffle to meet them.
+    pairs = staged(groups.where("a < node").select("a", F.col("node").alias("b")).distinct(), "candidates")
     words = texts.select("node", "words")
     a, b = words.toDF("a", "words_a"), words.toDF("b", "words_b")
-    members, found, keys = texts.select("node", F.posexplode("keys").alias("at", "key")), [], None
-    while True:
-        # Few pairs are written first, so that the texts need no shuffle to meet them.
-        pairs = staged(_candidates(members), "candidates")
-        found.append(staged(pairs.join(a, "a").join(b, "b").select("a", "b", "shared", _alike("words_a", "words_b").alias("alike")), "compared"))
-        unlike = found[-1].where("not alike and size(shared) > 0").select(F.col("b").alias("node"), "shared")
-        if unlike.isEmpty():
-            break
-        if keys is None:
-            keys = staged(texts.select("node", "keys").join(unlike.select("node").distinct(), "node", "left_semi"), "unlike-texts")
-        further = F.get("keys", (F.col("s.at") + len(found)) % SKETCHES)
-        members = unlike.join(keys, "node").withColumn("s", F.explode("shared")).select("node", "s.at", F.xxhash64("s.key", further).alias("key")).distinct()
-    return staged(reduce(DataFrame.unionByName, found).where("alike").select("a", "b").distinct(), "near-links")
+    links = staged(pairs.join(a, "a").join(b, "b").select("a", "b", _alike("words_a", "words_b").alias("alike")).where("alike").select("a", "b"), "head-links")
+
+    # In a group of two, nobody is left to be compared.
+    placed = groups.where("n > 2").join(components(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("top"))
+    mixed = placed.groupBy("key").agg(F.min("top").alias("least"), F.max("top").alias("most")).where("least < most").select("key")
+    apart = staged(placed.join(mixed, "key").join(texts.select("node", "bytes"), "node"), "mixed-groups")
+    if apart.isEmpty():
+        return links
+    blocks = apart.groupBy("key").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
+    dealt = apart.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest("blocks", F.lit(1)) - 1)))
+    facing = met.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "top")
+    further = facing.join(texts.select("node", "words", "keys"), "node").groupBy("key", "low", "high").applyInPandas(_block_links, "a bigint, b bigint")
+    return staged(links.unionByName(further).distinct(), "near-links")
 
 
 def _flat(above: DataFrame) -> DataFrame:
@@ -215,33 +237,28 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_sha256, class_id, n_links) of every row of ``docs``.
+    """(doc_id, text_sha256, class_id) of every row of ``docs``.
 
     Rows of one text are one node of the search. ``class_id`` is the smallest doc_id in the class, null
-    if it has none. Null and blank texts are alike. ``n_links`` counts the text's verified links.
+    if it has none. Null and blank texts are alike.
     """
     text = F.btrim(single_spaced(whole_text()))
     rows = staged(docs.select("doc_id", F.sha2(text, 256).alias("text_sha256")), "texts")
     ids = staged(rows.groupBy("text_sha256").agg(F.min("doc_id").alias("first")).withColumn("node", F.monotonically_increasing_id()), "nodes")
     # One row of each text is sketched. Sketching all rows would spare a shuffle but align copies.
     one = docs.select(F.sha2(text, 256).alias("text_sha256"), text.alias("text")).dropDuplicates(["text_sha256"])
-    texts = staged(one.join(ids, "text_sha256").select("node", "text").mapInPandas(_sketch, "node bigint, words binary, keys array<bigint>"), "sketches")
-    links = near_links(texts)
-    roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    nodes = staged(
-        ids.join(roots, "node", "left").join(degree, "node", "left").select(
-            "text_sha256", "first", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes",
-    )
+    texts = staged(one.join(ids, "text_sha256").select("node", "text").mapInPandas(_sketch, "node bigint, bytes bigint, words binary, keys array<bigint>"), "sketches")
+    roots = components(near_links(texts))
+    nodes = staged(ids.join(roots, "node", "left").select("text_sha256", "first", F.coalesce("root", "node").alias("root")), "classes")
     names = staged(nodes.groupBy("root").agg(F.min("first").alias("class_id")), "class-names")
-    found = staged(nodes.join(names, "root").select("text_sha256", "class_id", "n_links"), "text-classes")
-    return rows.join(found, "text_sha256").select("doc_id", "text_sha256", "class_id", "n_links")
+    found = staged(nodes.join(names, "root").select("text_sha256", "class_id"), "text-classes")
+    return rows.join(found, "text_sha256").select("doc_id", "text_sha256", "class_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every row of ``documents``, and whether the row stands for it."""
     found = near_classes(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "class_id", "n_links", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"))
+    return found.select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -272,6 +272,15 @@ def test_copies_with_a_fifth_of_the_words_edited_are_found(spark):
     assert pairs_found(spark, texts) >= 90
 
 
+def test_texts_of_a_group_are_linked_though_its_first_text_is_unlike(spark):
+    first = np.arange(200, dtype=np.uint32)
+    second = np.append(np.arange(1000, 1030, dtype=np.uint32), first[30:])
+    third = np.append(second[:170], np.arange(2000, 2030, dtype=np.uint32))
+    rows = [(i, w.nbytes, bytearray(w.tobytes()), [5]) for i, w in enumerate((first, second, third))]
+    links = near.near_links(spark.createDataFrame(rows, "node bigint, bytes bigint, words binary, keys array<bigint>"))
+    assert {(r.a, r.b) for r in links.collect()} == {(0, 1), (1, 2)}
+
+
 def test_personal_data_follows_the_patterns():
     # All addresses and numbers here are invented.
     text = "a@b.c_d@e.fg 1.2.3.4.5 300.1.1.1, 4111 1111 1111 1111 +1 (743) 555-3824, x@y 0001.2.3.004"
