@@ -84,15 +84,14 @@ def staged_index(spark: SparkSession, folder: str) -> Iterator[W.CorpusIndex]:
 def store_index(weights: DataFrame, docs: DataFrame, path: str) -> None:
     """Store an index as a typed table split by collection, with N and the documents beside it.
 
-    ``<path>/index`` holds corpus_id, term, doc_id, n, tfidf, df, n_docs, range-partitioned and
-    sorted on (corpus_id, term, doc_id), so a search's term filter skips most row groups, and the
-    postings of a term found in almost every document still spread over several writers;
+    ``<path>/index`` holds corpus_id, term, doc_id, n, tfidf, df, n_docs. Each task sorts and writes the
+    weights that it has. Those of staged counts are dealt by ranges of terms, so a search's term filter
+    skips most files and row groups;
     ``<path>/sizes`` holds N per collection and ``<path>/docs`` the chosen version per document.
     """
     cols = ["corpus_id", "term", "doc_id", "n", "tfidf", "df", "n_docs"]
     (
         weights.select(*cols)
-        .repartitionByRange("corpus_id", "term", "doc_id")
         .sortWithinPartitions("corpus_id", "term", "doc_id")
         .write.mode("errorifexists")
         .partitionBy("corpus_id")

@@ -12,6 +12,8 @@ from termrank.operators.ranking import positions
 from termrank.plans.corpus import corpus_index
 from termrank.plans.index import read_stored_index, store_index
 from termrank.plans.requests import top_k_answers
+from termrank.sources import corpus as corpus_sources
+from termrank.sources.tables import table
 from tests.conftest import data_dir
 
 
@@ -71,3 +73,19 @@ def test_term_counts_are_shuffled_once(spark):
     plan = plan_of(corpus_index(spark, small(spark)).weights)
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "term#" in line]
     assert len(dealt) == 1 and "Join" not in plan.split(dealt[0])[0].replace("BroadcastHashJoin", "")
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus_sources, "TASK_LINES", 10)
+    lines = table(spark, small(spark), "corpus_lines")
+    assert corpus_index(spark, small(spark)).lines.rdd.getNumPartitions() == -(-lines.count() // 10)
+
+
+def shuffles_of_terms(df) -> list[str]:
+    return [line for line in plan_of(df).splitlines() if "Exchange " in line and "partitioning(" in line and "term#" in line]
+
+
+def test_stored_counts_are_shuffled_once_by_range(spark, scratch):
+    ix = corpus_index(spark, small(spark)).stage_counts(scratch + "/counts")
+    found = shuffles_of_terms(ix.weights)
+    assert len(found) == 1 and "rangepartitioning(" in found[0]
