@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from termrank.operators import weights as W
 from termrank.plans.index import INDEX_COLUMNS, read_stored_index, store_index
 from termrank.plans.sql import with_corpus
-from termrank.sources.corpus import document_lines
+from termrank.sources.corpus import document_lines, line_tasks
 from termrank.sources.listing import current_versions
-from termrank.sources.storage import committed_attempt, new_attempt
-from termrank.sources.tables import fresh_path, table
+from termrank.sources.storage import committed_attempt, new_attempt, scratch_table
+from termrank.sources.tables import fresh_path, stored, table
 
 # Listing rows seen before this moment (UTC) make the first index.
 FIRST_BUILD_BEFORE = "2025-07-01 00:00:00"
@@ -44,20 +44,20 @@ def store_refreshable(weights: DataFrame, docs: DataFrame, lines: DataFrame, pat
     file_versions(docs, lines).write.mode("errorifexists").parquet(f"{path}/versions")
 
 
-def merge_versions(spark: SparkSession, stored: str, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The merged weights and documents after all of ``files`` arrived, given the stored index."""
-    old = read_stored_index(spark, stored)
+def merge_versions(spark: SparkSession, base: str, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merged weights and documents after all of ``files`` arrived, given the index stored at ``base``."""
+    old = read_stored_index(spark, base)
     docs = current_versions(files)
     known = ["corpus_id", "doc_id", "file_id", "n_lines"]
-    changed = file_versions(docs, lines).join(spark.read.parquet(f"{stored}/versions"), known, "left_anti")
+    changed = stored(file_versions(docs, lines).join(spark.read.parquet(f"{base}/versions"), known, "left_anti"), "changed-versions")
     changed_keys = changed.select("corpus_id", "doc_id")
-    fresh_counts = W.doc_word_count(W.tokenize(document_lines(changed, lines)))
+    fresh_counts = stored(W.section_counts(document_lines(changed, lines)), "changed-counts")
     kept_counts = old.select("corpus_id", "term", "doc_id", "n").join(changed_keys, ["corpus_id", "doc_id"], "left_anti")
     # One row per collection, so the set of changed collections is broadcast.
     touched = F.broadcast(changed.select("corpus_id").distinct())
-    counts = kept_counts.unionByName(fresh_counts).join(touched, "corpus_id", "left_semi")
+    parts = kept_counts.unionByName(fresh_counts).join(touched, "corpus_id", "left_semi")
     sizes = W.corpus_size(docs).join(touched, "corpus_id", "left_semi")
-    refreshed = W.tfidf(counts, W.inverse_document_frequency(W.document_frequency(counts), sizes))
+    refreshed = W.weigh_postings(W.sum_sections(W.deal_by_range(parts, line_tasks(lines))), sizes)
     cols = ["corpus_id", "term", "doc_id", "n", "tfidf", "df", "n_docs"]
     untouched = old.join(touched, "corpus_id", "left_anti").select(*cols)
     return untouched.unionByName(refreshed.select(*cols)), docs
@@ -90,8 +90,9 @@ def incremental_index_refresh(
     base = committed_attempt(spark, base_path, STORED_TABLES)
     if base is None:
         base = new_attempt(base_path)
-        ix = W.CorpusIndex(early, lines)
-        store_refreshable(ix.weights, ix.docs, lines, base)
+        with scratch_table(spark, "counts") as path:
+            ix = W.CorpusIndex(early, lines).stage_counts(path)
+            store_refreshable(ix.weights, ix.docs, lines, base)
     merged = committed_attempt(spark, merged_path, STORED_TABLES)
     if merged is None:
         merged = new_attempt(merged_path)

@@ -11,6 +11,7 @@ from termrank.operators import search as S
 from termrank.operators.ranking import positions
 from termrank.plans.corpus import corpus_index
 from termrank.plans.index import read_stored_index, store_index
+from termrank.plans.refresh import merge_versions, store_refreshable
 from termrank.plans.requests import top_k_answers
 from termrank.sources import corpus as corpus_sources
 from termrank.sources.tables import table
@@ -89,3 +90,11 @@ def test_stored_counts_are_shuffled_once_by_range(spark, scratch):
     ix = corpus_index(spark, small(spark)).stage_counts(scratch + "/counts")
     found = shuffles_of_terms(ix.weights)
     assert len(found) == 1 and "rangepartitioning(" in found[0]
+
+
+def test_merged_counts_are_shuffled_once_by_range(spark, scratch):
+    files, lines = (table(spark, small(spark), name) for name in ("corpus_files", "corpus_lines"))
+    ix = corpus_index(spark, small(spark))
+    store_refreshable(ix.weights, ix.docs, lines, scratch + "/base")
+    found = shuffles_of_terms(merge_versions(spark, scratch + "/base", files, lines)[0])
+    assert len(found) == 1 and "rangepartitioning(" in found[0]
