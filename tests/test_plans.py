@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from termrank.operators import search as S
 from termrank.operators.ranking import positions
+from termrank.plans import index as index_jobs
 from termrank.plans.corpus import corpus_index
 from termrank.plans.index import read_stored_index, store_index
 from termrank.plans.refresh import merge_versions, store_refreshable
 from termrank.plans.requests import top_k_answers
 from termrank.sources import corpus as corpus_sources
+from termrank.sources.saved import classify_saved_lines
 from termrank.sources.tables import table
 from tests.conftest import data_dir
 
@@ -98,3 +100,20 @@ def test_merged_counts_are_shuffled_once_by_range(spark, scratch):
     store_refreshable(ix.weights, ix.docs, lines, scratch + "/base")
     found = shuffles_of_terms(merge_versions(spark, scratch + "/base", files, lines)[0])
     assert len(found) == 1 and "rangepartitioning(" in found[0]
+
+
+def test_text_lines_are_written_from_stored_weights(spark, scratch, monkeypatch):
+    plans, write = [], index_jobs.write_term_lines
+    monkeypatch.setattr(index_jobs, "write_term_lines", lambda rows, *args, **kw: (plans.append(plan_of(rows)), write(rows, *args, **kw)))
+    index_jobs.text_index_roundtrip(spark, small(spark), scratch + "/lines")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_saved_term_lines_are_cut_without_patterns(spark):
+    cases = ["a######b\t1", "a#####b#####c\td\t2.5", "kalo#####é\t1", "a\tb#####c\t3", "#####b\t1", "a#####\t1", "no tab#####b", "a b\t1", "\t1", ""]
+    saved = spark.createDataFrame([(1, "tf", "p", i, line) for i, line in enumerate(cases)], "run_id bigint, kind string, part_file string, line_no bigint, line string")
+    rows = classify_saved_lines(saved)
+    assert "regexp_extract" not in plan_of(rows)
+    assert [(r.term, r.doc_id, r.reason) for r in rows.orderBy("line_no").collect()] == [
+        ("a#", "b", None), ("a#####b", "c\td", "tab_in_doc"), ("kalo", "é", None), ("a\tb", "c", None), ("", "b", "empty_term"),
+        ("a", "", "empty_doc"), ("", "", "no_tab"), ("", "a b", "no_separator"), ("", "", "no_separator"), ("", "", "no_tab")]
